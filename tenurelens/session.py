@@ -90,6 +90,18 @@ def ensure_work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def materialize(df):
+    """Compute ``df`` once into the shared working folder and cut its lineage.
+
+    Used where one expensive intermediate (parsed pages, a search index)
+    feeds several branches of a plan: without it every branch would run the
+    scan and the Python pass again. A reliable checkpoint survives lost
+    executors; a local one would not.
+    """
+    ensure_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A folder path, unique to this call, below the shared working folder."""
     base = ensure_work_dir(spark)
