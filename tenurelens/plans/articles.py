@@ -9,7 +9,7 @@ from tenurelens.operators import articles as ar
 from tenurelens.operators import fetch_log as fl
 from tenurelens.operators import pages
 from tenurelens.operators import publications as pb
-from tenurelens.session import new_output_dir
+from tenurelens.session import materialize, new_output_dir
 from tenurelens.sources import schemas, sinks
 from tenurelens.sources.tables import read_table
 
@@ -130,7 +130,7 @@ def build_publication_history(
     authors = pb.distinct_authors(review_rows)
     if sinks.table_exists(spark, target):
         authors = authors.join(spark.read.parquet(target).select(*pb.AUTHOR_KEYS).distinct(), pb.AUTHOR_KEYS, "left_anti")
-    parsed = pages.parse_result_pages(result_pages.select("query_id", "html"))
+    parsed = materialize(pages.parse_result_pages(result_pages.select("query_id", "html")))
     articles = ar.top_results(
         ar.drop_ambiguous_authors(ar.parse_result_articles(parsed), ar.result_totals(parsed))
     ).select("query_id", "year", "num_citations")

@@ -90,16 +90,19 @@ def ensure_work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def materialize(df):
-    """Compute ``df`` once into the shared working folder and cut its lineage.
+def materialize(df, label: str = "stage"):
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
     Used where one expensive intermediate (parsed pages, a search index)
     feeds several branches of a plan: without it every branch would run the
-    scan and the Python pass again. A reliable checkpoint survives lost
-    executors; a local one would not.
+    scan and the Python pass again. A written table is computed exactly once
+    (an RDD checkpoint would compute it a second time to save it) and
+    survives lost executors.
     """
-    ensure_work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_output_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_output_dir(spark: SparkSession, label: str) -> str:
