@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -20,6 +21,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(marker.getFileSystem(hadoop_conf).exists(marker))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when anything exists at ``path``."""
+    jvm = spark.sparkContext._jvm
+    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(hadoop_conf).exists(target))
+
+
 def replace_table(
     df: DataFrame,
     target: str,
@@ -81,23 +90,27 @@ def series_snapshot(
     build: Callable[[], DataFrame],
     refresh: bool = False,
     partition_by: str = "dept",
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Read the stored snapshot, building and storing it when missing or on refresh.
 
     The snapshot is partitioned by ``partition_by`` so a one-department read
-    prunes to that department's folder.
+    prunes to that department's folder. ``schema`` (the built columns) lets
+    an empty snapshot, which has no partition folders, be read back.
     """
     if refresh or not table_exists(spark, path):
         built = build()
-        columns = built.columns
+        schema = built.schema
         replace_table(built, path, partition_by=[partition_by])
-    else:
-        columns = None
-    stored = spark.read.parquet(path)
-    if columns is None:
+    if schema is None:
+        stored = spark.read.parquet(path)
         columns = [c for c in stored.columns if c != partition_by]
         columns.insert(1, partition_by)
-    return stored.select(*columns)
+        return stored.select(*columns)
+    fields = [f for f in schema.fields if f.name != partition_by]
+    fields += [f for f in schema.fields if f.name == partition_by]
+    stored = spark.read.schema(T.StructType(fields)).parquet(path)
+    return stored.select(*[f.name for f in schema.fields])
 
 
 def export_csv(

@@ -56,7 +56,11 @@ def start_halted_runs_stream(
     available_now: bool = True,
     length: int = fl.HALT_STREAK,
 ):
-    """Start the monitor over the Parquet files of ``source_dir`` and return the query."""
+    """Start the monitor over the Parquet files of ``source_dir`` and return the query.
+
+    ``source_dir`` may be a glob such as ``/logs/day=*``; ``file_glob``
+    filters file names.
+    """
     reader = spark.readStream.schema(schemas.FETCH_LOG).option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -73,6 +77,8 @@ def halted_runs_report(spark: SparkSession, store: str) -> DataFrame:
     schema = T.StructType(
         [T.StructField("run_id", T.LongType()), T.StructField("halt_seq", T.LongType()), T.StructField("batch", T.LongType())]
     )
+    if not sinks.path_exists(spark, f"{store}/state"):
+        return spark.createDataFrame([], "run_id bigint, halt_seq bigint")
     states = spark.read.schema(schema).parquet(f"{store}/state")
     latest = states.groupBy("run_id").agg(F.max_by("halt_seq", "batch").alias("halt_seq"))
     return latest.filter(F.col("halt_seq").isNotNull())
