@@ -30,13 +30,28 @@ RESULT_SCHEMA = (
 )
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Give the Python pass at least one task per core.
+
+    A page table stored as a few large row groups scans as fewer partitions
+    than there are cores, leaving the HTML walk on one worker; such input is
+    dealt round-robin over the cores first. A scan over many files already
+    has more partitions than cores and is left as it is, so large inputs pay
+    no extra shuffle.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def page_links(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
     """Every link with an ``href`` of every page: ``page_id, pos, href, text``.
 
     ``pos`` numbers a page's links in document order; the text keeps inner
     white space and loses it at both ends.
     """
-    raw = pages.select(F.col(id_col).cast("bigint").alias("page_id"), "html").mapInArrow(
+    raw = spread(pages.select(F.col(id_col).cast("bigint").alias("page_id"), "html")).mapInArrow(
         markup.links_batches, LINKS_SCHEMA
     )
     return raw.withColumn("text", strip_ws("text"))
@@ -44,12 +59,12 @@ def page_links(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
 
 def parse_profile_pages(profile_pages: DataFrame) -> DataFrame:
     """One pass over profile pages giving grade, title text and date/score pairs."""
-    return profile_pages.select("page_id", "html").mapInArrow(markup.profile_batches, PROFILE_SCHEMA)
+    return spread(profile_pages.select("page_id", "html")).mapInArrow(markup.profile_batches, PROFILE_SCHEMA)
 
 
 def parse_result_pages(result_pages: DataFrame) -> DataFrame:
     """One pass over article result pages giving the banner text and the entries."""
-    return result_pages.select("query_id", "html").mapInArrow(markup.result_batches, RESULT_SCHEMA)
+    return spread(result_pages.select("query_id", "html")).mapInArrow(markup.result_batches, RESULT_SCHEMA)
 
 
 def absolute_url(href: Column | str, site: str) -> Column:
