@@ -4,9 +4,9 @@ import inspect
 
 import pytest
 
-from tenurelens.plans import articles, fetch_log, ratings, reviews, roster, search
+from tenurelens.plans import articles, fetch_log, pay, ratings, reviews, roster, search
 
-MODULES = [articles, fetch_log, ratings, reviews, roster, search]
+MODULES = [articles, fetch_log, pay, ratings, reviews, roster, search]
 JOBS = [
     fn
     for module in MODULES
