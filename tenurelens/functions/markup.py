@@ -5,8 +5,9 @@ elements, entities, multi-valued classes. The walker builds a light element
 tree with the standard library's ``html.parser`` and closes tags the way a
 browser's tree builder would in the cases these pages contain: a new ``<a>``
 closes an open ``<a>``, a new ``<li>`` closes the open list item, block
-elements close an open ``<p>``, and an end tag closes everything opened
-inside its element.
+elements close an open ``<p>``, an end tag closes everything opened inside
+its element, and a link cut off by the end of its list is reopened around
+the text that follows (the standard's active formatting elements).
 
 Only structure is read here; field rules (trimming, number parsing, URL
 rewriting) are Spark expressions in the jobs. The module depends on the
@@ -100,12 +101,29 @@ class Element:
         return None
 
 
+FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+MARKER_TAGS = frozenset(["td", "th", "caption"])
+# Start tags that insert without first reopening interrupted formatting.
+NO_RECONSTRUCT = CLOSES_P | frozenset(["li", "dd", "dt", "table", "tr", "tbody", "thead", "tfoot"]) | MARKER_TAGS
+_MARKER = object()
+
+
 class _TreeBuilder(HTMLParser):
+    """Tree construction after the HTML standard, for the cases stored pages hold.
+
+    Besides implied end tags, it keeps the standard's list of active
+    formatting elements: a formatting element (``a``, ``b``, ...) closed
+    only implicitly, by the end of an enclosing element, is reopened as a
+    copy around the text that follows, as browsers do. Table cells start a
+    new scope for that list.
+    """
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("#root", {}, None, -1)
         self.stack = [self.root]
         self.elements = []
+        self.formatting = []
 
     def _open(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
@@ -125,46 +143,109 @@ class _TreeBuilder(HTMLParser):
             if node_tag in boundary:
                 return
 
+    def _insert(self, tag, attributes):
+        parent = self.stack[-1]
+        node = Element(tag, attributes, parent, len(self.elements))
+        self.elements.append(node)
+        parent.children.append(node)
+        if tag not in VOID:
+            self.stack.append(node)
+        return node
+
+    def _reconstruct(self):
+        if not self.formatting:
+            return
+        last = len(self.formatting) - 1
+        entry = self.formatting[last]
+        if entry is _MARKER or entry in self.stack:
+            return
+        i = last
+        while i > 0:
+            previous = self.formatting[i - 1]
+            if previous is _MARKER or previous in self.stack:
+                break
+            i -= 1
+        for j in range(i, len(self.formatting)):
+            old = self.formatting[j]
+            self.formatting[j] = self._insert(old.tag, dict(old.attrs))
+
+    def _last_formatting(self, tag):
+        for i in range(len(self.formatting) - 1, -1, -1):
+            entry = self.formatting[i]
+            if entry is _MARKER:
+                return None
+            if entry.tag == tag:
+                return i
+        return None
+
+    def _end_formatting(self, tag):
+        i = self._last_formatting(tag)
+        if i is None:
+            return False
+        node = self.formatting.pop(i)
+        if node in self.stack:
+            self._close_to(self.stack.index(node))
+        return True
+
     def handle_starttag(self, tag, attrs):
-        if tag == "a":
-            i = self._open("a")
-            if i is not None:
-                self._close_to(i)
+        if tag == "a" and self._last_formatting("a") is not None:
+            self._end_formatting("a")
         elif tag == "li":
             self._close_in_scope("li", LIST_SCOPE)
         elif tag in TABLE_CELLS:
-            self._close_in_scope("td", frozenset(["tr", "table"]))
-            self._close_in_scope("th", frozenset(["tr", "table"]))
+            self._close_cell()
         elif tag == "tr":
+            self._close_cell()
             self._close_in_scope("tr", frozenset(["table"]))
         if tag in CLOSES_P:
             self._close_in_scope("p", frozenset(["div", "li", "td", "th", "table", "button"]))
+        if tag not in NO_RECONSTRUCT:
+            self._reconstruct()
         attributes = {}
         for name, value in attrs:
             if name not in attributes:
                 attributes[name] = "" if value is None else value
-        parent = self.stack[-1]
-        node = Element(tag, attributes, parent, len(self.elements))
-        self.elements.append(node)
-        parent.children.append(node)
-        if tag not in VOID:
-            self.stack.append(node)
+        node = self._insert(tag, attributes)
+        if tag in FORMATTING:
+            self.formatting.append(node)
+        elif tag in MARKER_TAGS:
+            self.formatting.append(_MARKER)
+
+    def _close_cell(self):
+        for cell in ("td", "th"):
+            i = self._open(cell)
+            if i is not None and all(n.tag not in ("table", "tr") for n in self.stack[i + 1:]):
+                self._close_to(i)
+                self._clear_to_marker()
+                return
+
+    def _clear_to_marker(self):
+        while self.formatting:
+            if self.formatting.pop() is _MARKER:
+                return
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID:
-            i = self._open(tag)
-            if i is not None:
-                self._close_to(i)
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        if tag in FORMATTING and self._end_formatting(tag):
+            return
         i = self._open(tag)
         if i is not None:
             self._close_to(i)
+            if tag in MARKER_TAGS:
+                self._clear_to_marker()
 
     def handle_data(self, data):
-        if data:
-            self.stack[-1].children.append(data)
+        if not data:
+            return
+        if data.strip():
+            self._reconstruct()
+        elif not any(n.tag in ("table", "tbody", "thead", "tfoot", "tr") for n in self.stack[-1:]):
+            self._reconstruct()
+        self.stack[-1].children.append(data)
 
 
 def parse(html):
