@@ -3,11 +3,12 @@
 The fetch log is read as a file stream. Each micro-batch is handled by
 ``foreachBatch`` with plain batch jobs:
 
-1. its rows are stored under ``log/batch=<id>`` (overwritten on replay, so a
-   batch re-run after a failure is not counted twice);
+1. its rows are stored under ``log/batch=<id>/bucket=<b>``, the bucket being
+   a hash of the run id (overwritten on replay, so a batch re-run after a
+   failure is not counted twice);
 2. the halt point of every run touched by the batch is recomputed from all
    stored rows of those runs, in ``seq`` order, so late and repeated rows
-   land where they belong;
+   land where they belong; only the touched buckets' folders are read;
 3. those runs' current state is stored under ``state/batch=<id>``.
 
 The report is the latest state of each run that is halted. The checkpoint
@@ -24,13 +25,27 @@ from tenurelens.operators import fetch_log as fl
 from tenurelens.sources import schemas, sinks
 
 
+LOG_BUCKETS = 256
+
+
 def _process_batch(store: str, length: int):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select("run_id", "seq", "n_articles", "fetched_at")
-        sinks.replace_table(rows, f"{store}/log/batch={batch_id}")
-        touched = spark.read.parquet(f"{store}/log/batch={batch_id}").select("run_id").distinct()
-        history = spark.read.schema(_log_schema()).parquet(f"{store}/log").join(touched, "run_id", "left_semi")
+        rows = batch.select("run_id", "seq", "n_articles", "fetched_at").withColumn(
+            "bucket", F.pmod(F.xxhash64("run_id"), F.lit(LOG_BUCKETS)).cast("int")
+        )
+        batch_path = f"{store}/log/batch={batch_id}"
+        sinks.replace_table(rows, batch_path, partition_by=["bucket"])
+        stored = spark.read.parquet(batch_path)
+        touched = stored.select("run_id").distinct()
+        # At most LOG_BUCKETS small integers: the folders this batch touched.
+        buckets = [r.bucket for r in stored.select("bucket").distinct().collect()]
+        history = (
+            spark.read.schema(_log_schema())
+            .parquet(f"{store}/log")
+            .filter(F.col("bucket").isin(buckets))
+            .join(touched, "run_id", "left_semi")
+        )
         flagged = fl.flag_empty_streaks(history, length)
         state = flagged.groupBy("run_id").agg(
             F.min(F.when(F.col("streak") >= length, F.col("seq"))).alias("halt_seq")
@@ -43,7 +58,10 @@ def _process_batch(store: str, length: int):
 def _log_schema():
     from pyspark.sql import types as T
 
-    return T.StructType(schemas.FETCH_LOG.fields + [T.StructField("batch", T.LongType())])
+    return T.StructType(
+        schemas.FETCH_LOG.fields
+        + [T.StructField("batch", T.LongType()), T.StructField("bucket", T.IntegerType())]
+    )
 
 
 def start_halted_runs_stream(
