@@ -20,17 +20,15 @@ def _payroll(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
 def load_payroll(payroll: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Store accepted payroll lines (replacing an earlier table) and quarantine the rest.
 
-    Both outputs come from one tagged pass: every input row goes to exactly
-    one of them. Returns the stored payroll table.
+    Both writes read the source and apply the same deterministic checks, so
+    every input row lands in exactly one of them; re-reading the source is
+    cheaper than writing and re-reading a tagged copy. Returns the stored
+    payroll table.
     """
     tagged = payroll.withColumn("reason", sinks.reject_reason(ro.payroll_checks()))
-    spark = payroll.sparkSession
-    staging = new_output_dir(spark, "payroll-tagged")
-    sinks.replace_table(tagged, staging)
-    stored = spark.read.parquet(staging)
-    sinks.replace_table(stored.filter(F.col("reason").isNull()).drop("reason"), target)
-    sinks.replace_table(stored.filter(F.col("reason").isNotNull()), quarantine)
-    return spark.read.parquet(target).select(*PAYROLL_COLUMNS)
+    sinks.replace_table(tagged.filter(F.col("reason").isNull()).drop("reason"), target)
+    sinks.replace_table(tagged.filter(F.col("reason").isNotNull()), quarantine)
+    return payroll.sparkSession.read.parquet(target).select(*PAYROLL_COLUMNS)
 
 
 def payroll_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
