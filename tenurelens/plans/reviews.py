@@ -133,6 +133,54 @@ def _history_job(spark: SparkSession, tables_dir: str, how: str) -> DataFrame:
     return spark.read.parquet(target).select("year", "campus", "name", "dept", value)
 
 
+def rating_pipeline(
+    payroll: DataFrame,
+    search_pages: DataFrame,
+    profile_pages: DataFrame,
+    review_pages: DataFrame,
+    dept: str | None,
+    year: int | None = None,
+    cutoff: int = 2012,
+    today=None,
+) -> DataFrame:
+    """Payroll and stored pages to a forecast per campus for one department (all for None).
+
+    Chains the rating history (names, profile match, reviews, yearly means)
+    into department statistics, the running sum, the train/holdout split,
+    the eligibility check, the trend and the forecast. ``year`` defaults to
+    the year after ``today`` and must be later than it.
+    """
+    import datetime as dt
+
+    from tenurelens.operators import forecasting as fc
+    from tenurelens.operators import ratings as rt
+
+    today = today or dt.date.today()
+    target = year if year is not None else today.year + 1
+    fc.check_target_year(target, today)
+    yearly, _ = build_rating_history(payroll, search_pages, profile_pages, review_pages, how="mean")
+    yearly = rt.filter_department(yearly, dept)
+    stats = rt.department_stats(yearly)
+    return fc.forecast(fc.split_by_year(fc.cumulative_rating(stats), cutoff), target)
+
+
+def rating_pipeline_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every department's 2017 forecast per campus, built from payroll names and stored pages."""
+    from tenurelens.plans.ratings import COLLECTION_DATE, DEFAULT_CUTOFF, DEFAULT_TARGET
+
+    profile_pages, review_pages = _profile_inputs(spark, tables_dir)
+    return rating_pipeline(
+        read_table(spark, tables_dir, "payroll", ro.PERSON),
+        read_table(spark, tables_dir, "search_pages"),
+        profile_pages,
+        review_pages,
+        dept=None,
+        year=DEFAULT_TARGET,
+        cutoff=DEFAULT_CUTOFF,
+        today=COLLECTION_DATE,
+    )
+
+
 def rating_history_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly mean teaching ratings from payroll names and stored pages, stored once."""
     return _history_job(spark, tables_dir, "mean")
