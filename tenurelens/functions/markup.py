@@ -297,14 +297,99 @@ def profile_fields(html):
     return grade_text, title_text, reviews
 
 
-def result_fields(html):
+RESULT_LAYOUTS = ("120726", "120201", "base")
+
+
+def _child_elements(node):
+    return [c for c in node.children if isinstance(c, Element)]
+
+
+def _links_of(container):
+    """Direct child anchors with an ``href``: their href and text."""
+    if container is None:
+        return []
+    return [
+        {"href": c.attrs["href"], "text": c.text()}
+        for c in _child_elements(container)
+        if c.tag == "a" and "href" in c.attrs
+    ]
+
+
+def _entry_120726(entry):
+    body = entry.find("div", cls="gs_ri")
+    if body is None:
+        return None
+    heading = body.find("h3", cls="gs_rt")
+    title = href = None
+    linked = False
+    if heading is not None:
+        anchor = heading.find("a")
+        if anchor is not None and "href" in anchor.attrs:
+            title, href, linked = anchor.text(), anchor.attrs["href"], True
+        else:
+            title = heading.text(skip_tags=("span",))
+    byline = body.find("div", cls="gs_a")
+    excerpt_div = body.find("div", cls="gs_rs")
+    excerpt = None
+    if excerpt_div is not None:
+        nodes = excerpt_div.text_nodes()
+        excerpt = "".join(nodes) if nodes else None
+    return title, href, linked, byline.text() if byline is not None else None, excerpt, _links_of(
+        body.find("div", cls="gs_fl")
+    )
+
+
+def _entry_120201(entry):
+    title = href = byline = None
+    linked = False
+    links = []
+    for child in _child_elements(entry):
+        if child.tag == "h3" and child.has_class("gs_rt"):
+            anchor = child.find("a")
+            if anchor is not None and "href" in anchor.attrs:
+                title, href, linked = anchor.text(), anchor.attrs["href"], True
+        elif child.tag == "div" and child.has_class("gs_a"):
+            byline = child.text()
+        elif child.tag == "div" and child.has_class("gs_fl"):
+            links = _links_of(child)
+    return title, href, linked, byline, None, links
+
+
+def _entry_base(entry):
+    title = href = None
+    linked = False
+    links = []
+    for child in _child_elements(entry):
+        if child.tag == "div" and child.has_class("gs_rt"):
+            heading = child.find("h3")
+            anchor = heading.find("a") if heading is not None else None
+            if anchor is not None and "href" in anchor.attrs:
+                title, href, linked = anchor.text(), anchor.attrs["href"], True
+        elif child.tag == "font":
+            for inner in _child_elements(child):
+                if inner.tag == "span" and inner.has_class("gs_fl"):
+                    links = _links_of(inner)
+    return title, href, linked, None, None, links
+
+
+_LAYOUT_READERS = {"120726": _entry_120726, "120201": _entry_120201, "base": _entry_base}
+
+
+def result_fields(html, layout="120726"):
     """Total banner text and article entries of a stored article result page.
 
-    Each ``div.gs_r`` counts a position, in document order. An entry holds
-    the ``h3.gs_rt`` title parts (link text and href, or the text outside
-    spans), the ``div.gs_a`` text, the ``div.gs_rs`` text and the direct
-    child anchors with an ``href`` of ``div.gs_fl``.
+    Each ``div.gs_r`` counts a position, in document order. ``layout`` picks
+    where an entry keeps its parts:
+
+    * ``120726`` (current): inside ``div.gs_ri``, the ``h3.gs_rt`` title
+      (link text and href, or the text outside spans), ``div.gs_a``,
+      ``div.gs_rs`` and the links of ``div.gs_fl``;
+    * ``120201``: direct children ``h3.gs_rt`` (linked titles only),
+      ``div.gs_a`` and ``div.gs_fl``; no excerpt;
+    * ``base``: a ``div.gs_rt`` holding ``h3 > a`` and links in
+      ``font > span.gs_fl``; no year or excerpt.
     """
+    read_entry = _LAYOUT_READERS[layout]
     root, elements = parse(html)
     banner = root.find("div", id_="gs_ab_md")
     banner_text = None
@@ -318,37 +403,17 @@ def result_fields(html):
             continue
         here = pos
         pos += 1
-        body = el.find("div", cls="gs_ri")
-        if body is None:
+        found = read_entry(el)
+        if found is None:
             continue
-        heading = body.find("h3", cls="gs_rt")
-        title = href = None
-        linked = False
-        if heading is not None:
-            anchor = heading.find("a")
-            if anchor is not None and "href" in anchor.attrs:
-                title, href, linked = anchor.text(), anchor.attrs["href"], True
-            else:
-                title = heading.text(skip_tags=("span",))
-        byline = body.find("div", cls="gs_a")
-        excerpt_div = body.find("div", cls="gs_rs")
-        excerpt = None
-        if excerpt_div is not None:
-            nodes = excerpt_div.text_nodes()
-            excerpt = "".join(nodes) if nodes else None
-        links_div = body.find("div", cls="gs_fl")
-        links = []
-        if links_div is not None:
-            for child in links_div.children:
-                if isinstance(child, Element) and child.tag == "a" and "href" in child.attrs:
-                    links.append({"href": child.attrs["href"], "text": child.text()})
+        title, href, linked, byline, excerpt, links = found
         entries.append(
             {
                 "pos": here,
                 "title": title,
                 "href": href,
                 "linked": linked,
-                "byline": byline.text() if byline is not None else None,
+                "byline": byline,
                 "excerpt": excerpt,
                 "links": links,
             }
@@ -434,14 +499,14 @@ def profile_batches(batches):
         )
 
 
-def result_batches(batches):
+def result_batches(batches, layout="120726"):
     """(query_id, html) batches to one row per result page."""
     for batch in batches:
         ids = batch.column("query_id").to_pylist()
         pages = batch.column("html").to_pylist()
         banners, entries = [], []
         for html in pages:
-            banner, found = result_fields(html)
+            banner, found = result_fields(html, layout)
             banners.append(banner)
             entries.append(found)
         yield pa.RecordBatch.from_arrays(

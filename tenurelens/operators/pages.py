@@ -7,6 +7,8 @@ texts and every field rule is applied afterwards as Spark expressions.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,9 +64,16 @@ def parse_profile_pages(profile_pages: DataFrame) -> DataFrame:
     return spread(profile_pages.select("page_id", "html")).mapInArrow(markup.profile_batches, PROFILE_SCHEMA)
 
 
-def parse_result_pages(result_pages: DataFrame) -> DataFrame:
-    """One pass over article result pages giving the banner text and the entries."""
-    return spread(result_pages.select("query_id", "html")).mapInArrow(markup.result_batches, RESULT_SCHEMA)
+def parse_result_pages(result_pages: DataFrame, layout: str = "120726") -> DataFrame:
+    """One pass over article result pages giving the banner text and the entries.
+
+    ``layout`` names the result-page layout (see ``markup.result_fields``);
+    the current one is the default.
+    """
+    if layout not in markup.RESULT_LAYOUTS:
+        raise ValueError(f"layout must be one of {markup.RESULT_LAYOUTS}, not {layout!r}")
+    reader = functools.partial(markup.result_batches, layout=layout)
+    return spread(result_pages.select("query_id", "html")).mapInArrow(reader, RESULT_SCHEMA)
 
 
 def absolute_url(href: Column | str, site: str) -> Column:

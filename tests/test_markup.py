@@ -46,3 +46,19 @@ def test_result_entry_positions_count_dropped_entries():
     assert [e["pos"] for e in entries] == [0, 2]
     assert entries[1]["title"] == "P" and entries[1]["href"] == "/p.pdf"
     assert entries[1]["links"] == [{"href": "/scholar?cites=1", "text": "Cited by x"}]
+
+
+def test_older_result_layouts():
+    older = ('<div class="gs_r"><h3 class="gs_rt"><a href="/a">Old <b>one</b></a></h3>'
+             '<div class="gs_a">X - J, 1999 - h</div><div class="gs_fl"><a href="/scholar?cites=5">Cited by 2</a></div></div>'
+             '<div class="gs_r"><h3 class="gs_rt"><span>[CITATION]</span> no link</h3></div>')
+    _, entries = markup.result_fields(older, "120201")
+    assert entries[0]["title"] == "Old one" and entries[0]["byline"] == "X - J, 1999 - h"
+    assert entries[0]["links"] == [{"href": "/scholar?cites=5", "text": "Cited by 2"}]
+    assert entries[1]["title"] is None and entries[1]["pos"] == 1
+    base = ('<div class="gs_r"><div class="gs_rt"><h3><a href="http://x.example/p.pdf">Base</a></h3></div>'
+            '<font size="-1"><span class="gs_fl"><a href="/scholar?cluster=9">All 4 versions</a></span></font></div>')
+    _, entries = markup.result_fields(base, "base")
+    assert entries == [{"pos": 0, "title": "Base", "href": "http://x.example/p.pdf", "linked": True,
+                        "byline": None, "excerpt": None,
+                        "links": [{"href": "/scholar?cluster=9", "text": "All 4 versions"}]}]

@@ -210,3 +210,12 @@ def test_rendered_review_pages_give_back_their_rows(spark, sf0001):
     _, combined = rv.profile_reviews(pp, rp)
     got = {(r.tid, r.seq, r.year, r.rating) for r in combined.collect()}
     assert got == expected
+
+
+def test_older_layout_through_spark(spark):
+    html = ('<div class="gs_r"><div class="gs_rt"><h3><a href="/p.pdf">Base</a></h3></div>'
+            '<font><span class="gs_fl"><a href="/scholar?cluster=9&amp;num=10">All 4 versions</a></span></font></div>')
+    df = spark.createDataFrame([(1, "n", "d", html)], schemas.RESULT_PAGES)
+    row = ar.parse_result_articles(pages.parse_result_pages(df, layout="base")).collect()[0]
+    assert (row.title, row.url, row.url_pdf, row.num_versions) == ("Base", "http://papers.example/p.pdf", "http://papers.example/p.pdf", 4)
+    assert row.url_versions == "http://papers.example/scholar?cluster=9"
