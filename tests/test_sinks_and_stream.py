@@ -1,7 +1,5 @@
 import os
-import uuid
 
-import pytest
 from pyspark.sql import functions as F
 
 from tenurelens.operators import fetch_log as fl
