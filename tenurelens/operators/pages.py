@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tenurelens.functions import markup
 from tenurelens.functions.text import col_of, strip_ws
+from tenurelens.session import spread
 
 # The walker travels to Python workers by value, so executors need not have
 # this package installed.
@@ -32,21 +33,6 @@ RESULT_SCHEMA = (
 )
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Give the Python pass at least one task per core.
-
-    A page table stored as a few large row groups scans as fewer partitions
-    than there are cores, leaving the HTML walk on one worker; such input is
-    dealt round-robin over the cores first. A scan over many files already
-    has more partitions than cores and is left as it is, so large inputs pay
-    no extra shuffle.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def page_links(pages: DataFrame, id_col: str = "page_id") -> DataFrame:
     """Every link with an ``href`` of every page: ``page_id, pos, href, text``.
 

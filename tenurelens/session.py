@@ -105,6 +105,22 @@ def materialize(df, label: str = "stage"):
     return spark.read.parquet(path)
 
 
+def spread(df):
+    """Give a costly per-row pass at least one task per core.
+
+    A small stored table (a few row groups) scans as fewer partitions than
+    there are cores, which would leave a heavy pass over it (the HTML walk,
+    the candidate checks of a search) on one worker; such input is dealt
+    round-robin over the cores first. A scan over many files already has
+    more partitions than cores and is left as it is, so large inputs pay no
+    extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A folder path, unique to this call, below the shared working folder."""
     base = ensure_work_dir(spark)
