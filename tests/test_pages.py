@@ -219,3 +219,32 @@ def test_older_layout_through_spark(spark):
     row = ar.parse_result_articles(pages.parse_result_pages(df, layout="base")).collect()[0]
     assert (row.title, row.url, row.url_pdf, row.num_versions) == ("Base", "http://papers.example/p.pdf", "http://papers.example/p.pdf", 4)
     assert row.url_versions == "http://papers.example/scholar?cluster=9"
+
+
+def test_sequence_numbers_match_a_plain_sort_with_repeated_copies(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for tid in ("1", "2", "3"):
+        for page in (1, 2, 3, 5):
+            entries = [(pos, rng.choice([2010, 2011, None]), rng.choice([1.0, 4.5, None])) for pos in range(4)]
+            for _copy in range(rng.randint(1, 3)):  # a page fetched more than once
+                rows.extend((tid, page, pos, year, rating) for pos, year, rating in entries)
+    rows.append(("1", 2, 0, None, None))
+    rows.append(("1", 2, 0, None, None))
+    df = spark.createDataFrame(rows, "tid string, page int, pos int, year int, rating double")
+
+    def nulls_first(v):
+        return (v is not None, v if v is not None else 0)
+
+    expected = set()
+    for tid in ("1", "2", "3"):
+        mine = sorted(
+            (r for r in rows if r[0] == tid),
+            key=lambda r: (r[1], r[2], nulls_first(r[3]), nulls_first(r[4])),
+        )
+        expected |= {(tid, seq, r[3], r[4]) for seq, r in enumerate(mine, start=1)}
+    got = [(r.tid, r.seq, r.year, r.rating) for r in rv.sequence_reviews(df).collect()]
+    assert len(got) == len(rows) == len(set(got))
+    assert set(got) == expected
