@@ -114,10 +114,15 @@ def build_rating_history(
     review_pages: DataFrame,
     how: str = "mean",
 ) -> tuple[DataFrame, DataFrame]:
-    """Payroll names and stored pages to (yearly ratings, matched/unmatched counts)."""
+    """Payroll names and stored pages to (yearly ratings, matched/unmatched counts).
+
+    The people-to-profile match (one row per person) feeds both results, so
+    it is stored once: the HTML walk over the search pages then runs once,
+    not once per result written.
+    """
     people = ro.roster_names(payroll.select(*ro.PERSON))
     profiles, combined = rv.profile_reviews(profile_pages, review_pages)
-    matched = rv.match_profiles(people, search_pages, profile_pages, profiles)
+    matched = materialize(rv.match_profiles(people, search_pages, profile_pages, profiles), "matched")
     return rv.rating_history(matched, combined, how=how), rv.match_coverage(matched)
 
 
