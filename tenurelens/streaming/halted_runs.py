@@ -25,25 +25,29 @@ from tenurelens.operators import fetch_log as fl
 from tenurelens.sources import schemas, sinks
 
 
-LOG_BUCKETS = 256
+# Folders the stored log is split into by a hash of the run id. A batch
+# re-reads only the folders of the runs it touched; each batch writes at most
+# one file per folder and task, so more folders pay off only when a batch
+# touches few runs. A store must keep the count it was started with.
+LOG_BUCKETS = 64
 
 
-def _process_batch(store: str, length: int):
+def _process_batch(store: str, length: int, buckets: int = LOG_BUCKETS):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.select("run_id", "seq", "n_articles", "fetched_at").withColumn(
-            "bucket", F.pmod(F.xxhash64("run_id"), F.lit(LOG_BUCKETS)).cast("int")
+            "bucket", F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("int")
         )
         batch_path = f"{store}/log/batch={batch_id}"
         sinks.replace_table(rows, batch_path, partition_by=["bucket"])
         stored = spark.read.parquet(batch_path)
         touched = stored.select("run_id").distinct()
-        # At most LOG_BUCKETS small integers: the folders this batch touched.
-        buckets = [r.bucket for r in stored.select("bucket").distinct().collect()]
+        # At most ``buckets`` small integers: the folders this batch touched.
+        touched_buckets = [r.bucket for r in stored.select("bucket").distinct().collect()]
         history = (
             spark.read.schema(_log_schema())
             .parquet(f"{store}/log")
-            .filter(F.col("bucket").isin(buckets))
+            .filter(F.col("bucket").isin(touched_buckets))
             .join(touched, "run_id", "left_semi")
         )
         flagged = fl.flag_empty_streaks(history, length)
@@ -73,17 +77,18 @@ def start_halted_runs_stream(
     files_per_trigger: int | None = None,
     available_now: bool = True,
     length: int = fl.HALT_STREAK,
+    log_buckets: int = LOG_BUCKETS,
 ):
     """Start the monitor over the Parquet files of ``source_dir`` and return the query.
 
     ``source_dir`` may be a glob such as ``/logs/day=*``; ``file_glob``
-    filters file names.
+    filters file names. ``log_buckets`` must stay the same for one store.
     """
     reader = spark.readStream.schema(schemas.FETCH_LOG).option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(source_dir)
-    writer = stream.writeStream.foreachBatch(_process_batch(store, length)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(_process_batch(store, length, log_buckets)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
