@@ -49,6 +49,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
                     sorted(map(tuple, reviews.combine_reviews_job(spark, sf001).collect())),
                     sorted(map(tuple, fetch_log.flag_empty_streaks_job(spark, sf001).collect())),
                     sorted(map(tuple, roster.cohort_summary_job(spark, sf001).collect())),
+                    sorted(map(tuple, search.answer_search_requests_job(spark, sf001).collect())),
                 ]
             )
     finally:
