@@ -55,3 +55,15 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_spread_deals_small_input_over_the_cores_and_keeps_rows(spark):
+    from tenurelens.session import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(0, 1000, numPartitions=1)
+    spread_small = spread(small)
+    assert spread_small.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread_small.collect()) == list(range(1000))
+    wide = spark.range(0, 1000, numPartitions=cores + 3)
+    assert spread(wide).rdd.getNumPartitions() == cores + 3
