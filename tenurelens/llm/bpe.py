@@ -1,7 +1,7 @@
 """Exact BPE encoding and decoding of whole texts of any length.
 
 A text longer than ``piece_chars`` is halved until its pieces are short. The
-pieces are encoded in parallel, then joined pairwise up the tree. A cut may
+pieces are encoded independently, then joined pairwise up the tree. A cut may
 fall inside a word, so the tokens beside it can be wrong. At every join a
 window around the cut is encoded anew and grown until one of its tokens
 agrees with the left half and a later one with the right half, in id and in
@@ -19,9 +19,11 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,7 +35,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 ENCODED_SCHEMA = "doc_id bigint, ids array<int>, decoded string"
 
 _FIRST_REACH = 64
-_MEMO_WORDS = 1_000_000
+_MEMO_WORDS = 250_000
 _CHUNK_CHARS = 2_000_000
 _PROBES = ("one two", "it's 42\nof  them", " xé !? y ")
 
@@ -51,6 +53,10 @@ class Piece:
         return self.ids[first:last], self.spans[first:last]
 
 
+def _spans(offsets: list[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(offsets), dtype=np.int64, count=2 * len(offsets)).reshape(-1, 2)
+
+
 def load_tokenizer(definition: str) -> Tokenizer:
     """A tokenizer from its JSON definition, without truncation or padding."""
     tokenizer = Tokenizer.from_str(definition)
@@ -69,6 +75,8 @@ class TextEncoder:
     """Encodes texts with one tokenizer; made once per task."""
 
     def __init__(self, definition: str, piece_chars: int = PIECE_CHARS):
+        # Each core already runs a task; more threads within a task only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = load_tokenizer(definition)
         self.piece_chars = max(piece_chars, 2)
         self.words: dict[str, bytes] = {}
@@ -107,7 +115,7 @@ class TextEncoder:
     def _pieces(self, text: str, bounds: list[tuple[int, int]]) -> list[Piece]:
         found = self.tokenizer.encode_batch([text[a:b] for a, b in bounds], add_special_tokens=False)
         return [
-            Piece(a, b, np.array(f.ids, dtype=np.int32), np.array(f.offsets, dtype=np.int64).reshape(-1, 2) + a)
+            Piece(a, b, np.array(f.ids, dtype=np.int32), _spans(f.offsets) + a)
             for (a, b), f in zip(bounds, found)
         ]
 
@@ -168,16 +176,19 @@ class TextEncoder:
         return None
 
 
-def text_chunks(texts: list[str], chars: int = _CHUNK_CHARS) -> Iterator[slice]:
-    """Slices of neighbouring texts that hold about ``chars`` characters each."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= chars:
-            yield slice(start, i + 1)
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield slice(start, len(texts))
+def text_chunks(batch: pa.RecordBatch, chars: int = _CHUNK_CHARS) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Keys and texts of a ``key, text`` batch, in runs of about ``chars`` bytes of text.
+
+    Null texts come as empty ones.
+    """
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(batch):
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + chars, side="right")))
+        part = batch.slice(start, end - start)
+        yield part.column(0), ["" if t is None else t for t in part.column(1).to_pylist()]
+        start = end
 
 
 def encode_documents(docs: DataFrame, definition: str, piece_chars: int = PIECE_CHARS) -> DataFrame:
@@ -189,14 +200,13 @@ def encode_documents(docs: DataFrame, definition: str, piece_chars: int = PIECE_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition, piece_chars)
         for batch in batches:
-            texts = ["" if t is None else t for t in batch.column(1).to_pylist()]
-            for part in text_chunks(texts):
-                ids, lengths = encoder.encode(texts[part])
+            for keys, texts in text_chunks(batch):
+                ids, lengths = encoder.encode(texts)
                 ends = np.concatenate([[0], np.cumsum(lengths)])
                 rows = [ids[a:b].tolist() for a, b in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0)[part],
+                        keys,
                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
                         pa.array(encoder.tokenizer.decode_batch(rows, skip_special_tokens=False), pa.string()),
                     ],

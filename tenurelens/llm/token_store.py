@@ -169,16 +169,16 @@ def write_token_store(docs: DataFrame, definition: str, folder: str, end_id: int
             return pa.RecordBatch.from_pylist([made], schema=schema)
 
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), ["" if t is None else t for t in batch.column(1).to_pylist()]
-            for piece in text_chunks(texts):
-                ids, lengths = encoder.encode(texts[piece])
+            for column, texts in text_chunks(batch):
+                doc_ids = column.to_pylist()
+                ids, lengths = encoder.encode(texts)
                 ended = np.insert(ids, np.cumsum(lengths), end_id)
                 # A run of equal ids stays in one shard, so repetitions can be numbered.
-                if keys and sum(map(len, parts)) >= SHARD_TOKENS and doc_ids[piece][0] != keys[-1]:
+                if keys and sum(map(len, parts)) >= SHARD_TOKENS and doc_ids[0] != keys[-1]:
                     yield row()
                     shard, before = shard + 1, before + sum(map(len, parts))
                     keys, parts, sizes = [], [], []
-                keys += doc_ids[piece]
+                keys += doc_ids
                 parts.append(ended)
                 sizes.append(lengths + 1)
         if keys:
