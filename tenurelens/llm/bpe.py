@@ -17,6 +17,7 @@ Null texts are encoded like empty ones: no ids, and an empty decoded text.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -30,12 +31,12 @@ from tokenizers import Tokenizer
 
 from tenurelens.session import table_path
 
-PIECE_CHARS = 16_384
+PIECE_CHARS = 32_768
 WORD_TOKENIZER = "word_bpe_49k.json"
 ENCODED_SCHEMA = "doc_id bigint, ids array<int>, decoded string"
 
 _FIRST_REACH = 64
-_MEMO_WORDS = 250_000
+_MEMO_WORDS = 600_000
 _CHUNK_CHARS = 2_000_000
 _PROBES = ("one two", "it's 42\nof  them", " xé !? y ")
 
@@ -91,26 +92,34 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts in one array, and the number of ids of each text."""
+        if len(self.words) > _MEMO_WORDS:
+            self.words.clear()
         parts: list[bytes] = []
-        short = [t.replace("\n", " ").split(" ") if len(t) <= self.piece_chars and self.by_word else [] for t in texts]
-        self._learn(short)
-        for text, words in zip(texts, short):
-            if words:
-                parts.append(b"".join(map(self.words.__getitem__, words)))
-            elif len(text) <= self.piece_chars:
+        waiting: dict[int, list[str]] = {}
+        new: set[str] = set()
+        for at, text in enumerate(texts):
+            if len(text) > self.piece_chars:
+                parts.append(self.encode_long(text).tobytes())
+            elif not self.by_word:
                 parts.append(self._ids(text).tobytes())
             else:
-                parts.append(self.encode_long(text).tobytes())
+                words = text.replace("\n", " ").split(" ")
+                known = list(map(self.words.get, words))
+                if None in known:
+                    new.update(word for word, ids in zip(words, known) if ids is None)
+                    waiting[at] = words
+                    parts.append(b"")
+                else:
+                    parts.append(b"".join(known))
+        self._learn(list(new))
+        for at, words in waiting.items():
+            parts[at] = b"".join(map(self.words.__getitem__, words))
         lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4
         return np.frombuffer(b"".join(parts), dtype=np.int32), lengths
 
-    def _learn(self, texts: list[list[str]]) -> None:
-        """Encode the words not met before. The memo starts anew when it is full."""
-        if len(self.words) > _MEMO_WORDS:
-            self.words.clear()
-        new = list({w for words in texts for w in words} - self.words.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, dtype=np.int32).tobytes()
+    def _learn(self, words: list[str]) -> None:
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.words[word] = array("i", found.ids).tobytes()
 
     def _pieces(self, text: str, bounds: list[tuple[int, int]]) -> list[Piece]:
         found = self.tokenizer.encode_batch([text[a:b] for a, b in bounds], add_special_tokens=False)
