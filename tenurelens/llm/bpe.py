@@ -9,7 +9,7 @@ place. From an agreeing token on, two BPE encodings can't differ, so the
 joined ids are those of the whole text.
 
 Shorter texts, where the tokenizer never joins text across blanks, are encoded
-word by word, each distinct word once per task.
+word by word, each distinct word about once per Python worker.
 
 Null texts are encoded like empty ones: no ids, and an empty decoded text.
 """
@@ -17,10 +17,14 @@ Null texts are encoded like empty ones: no ids, and an empty decoded text.
 from __future__ import annotations
 
 import os
+import re
+import sys
+import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +40,10 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 ENCODED_SCHEMA = "doc_id bigint, ids array<int>, decoded string"
 
 _FIRST_REACH = 64
-_MEMO_WORDS = 600_000
+_MEMO_WORDS = 800_000
 _CHUNK_CHARS = 2_000_000
+#: A full stop or comma after a letter or digit, before a blank or the end.
+_POINT = re.compile(r"(?<=[A-Za-z0-9])([.,])(?=[ \n]|\Z)")
 _PROBES = ("one two", "it's 42\nof  them", " xé !? y ")
 
 
@@ -73,7 +79,7 @@ def tokenizer_definition(folder: str | None = None, name: str = WORD_TOKENIZER)
 
 
 class TextEncoder:
-    """Encodes texts with one tokenizer; made once per task."""
+    """Encodes texts with one tokenizer and remembers words already encoded."""
 
     def __init__(self, definition: str, piece_chars: int = PIECE_CHARS):
         # Each core already runs a task; more threads within a task only get in each other's way.
@@ -86,6 +92,13 @@ class TextEncoder:
         self.by_word = all(
             self._ids(text).tolist() == [i for w in text.split() for i in self._ids(w).tolist()] for text in _PROBES
         )
+        self.points_apart = all(
+            self._ids(w + p).tolist() == self._ids(w).tolist() + self._ids(p).tolist() for w in ("aB", "x9") for p in ".,"
+        )
+        tokens = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(tokens.values(), default=0) + 1, dtype=bool)
+        self.ends_word[[i for t, i in tokens.items() if suffix and t.endswith(suffix)]] = True
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.int32)
@@ -103,6 +116,8 @@ class TextEncoder:
             elif not self.by_word:
                 parts.append(self._ids(text).tobytes())
             else:
+                if self.points_apart:
+                    text = _POINT.sub(r" \1", text)
                 words = text.replace("\n", " ").split(" ")
                 known = list(map(self.words.get, words))
                 if None in known:
@@ -118,6 +133,15 @@ class TextEncoder:
         return np.frombuffer(b"".join(parts), dtype=np.int32), lengths
 
     def _learn(self, words: list[str]) -> None:
+        """Encode new words. Those of letters only go in one text, where each ends with an end-of-word token."""
+        letters = [w for w in words if w.isalpha()]
+        found = self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, dtype=np.int32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(letters):
+            data, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
+            self.words.update((w, data[a:b]) for w, a, b in zip(letters, bounds, bounds[1:]))
+            words = [w for w in words if not w.isalpha()]
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self.words[word] = array("i", found.ids).tobytes()
 
@@ -185,6 +209,19 @@ class TextEncoder:
         return None
 
 
+def process_encoder(definition: str, piece_chars: int = PIECE_CHARS) -> TextEncoder:
+    """The encoder of this Python worker, made by its first task.
+
+    A worker runs many tasks, but functions shipped by value get new globals
+    with each, so the encoder is kept in a module of its own.
+    """
+    kept = sys.modules.setdefault("tenurelens_worker_state", ModuleType("tenurelens_worker_state")).__dict__
+    key = f"encoder {piece_chars} {zlib.crc32(definition.encode())}"
+    if key not in kept:
+        kept[key] = TextEncoder(definition, piece_chars)
+    return kept[key]
+
+
 def text_chunks(batch: pa.RecordBatch, chars: int = _CHUNK_CHARS) -> Iterator[tuple[pa.Array, list[str]]]:
     """Keys and texts of a ``key, text`` batch, in runs of about ``chars`` bytes of text.
 
@@ -207,7 +244,7 @@ def encode_documents(docs: DataFrame, definition: str, piece_chars: int = PIECE_
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition, piece_chars)
+        encoder = process_encoder(definition, piece_chars)
         for batch in batches:
             for keys, texts in text_chunks(batch):
                 ids, lengths = encoder.encode(texts)
