@@ -60,7 +60,7 @@ class Templates:
         if not len(self.starts):
             self.kinds, self.hashes = np.zeros(0, np.uint8), np.zeros(0, np.uint64)
             return
-        codes = word_hashes(data, word, self.ends - self.starts)
+        codes = word_hashes(np.frombuffer(_lowered(self.bytes, texts, raw), dtype=np.uint8), word, self.ends - self.starts)
         head = data[self.starts]
         between = np.maximum.reduceat(
             np.concatenate([_ENDS_SENTENCE[data], [False]]),
@@ -100,6 +100,17 @@ class Templates:
         ]
 
 
+def _lowered(joined: bytes, texts: list[str], raw: list[bytes]) -> bytes:
+    """The joined texts in lower case, letters beyond A-Z included, each byte in its old place.
+
+    The few texts whose length in bytes would change keep those letters as they are.
+    """
+    if joined.isascii():
+        return joined
+    lowered = [t.lower().encode("utf-8", "replace") for t in texts]
+    return b"\0" + b"\0".join(a if len(a) == len(b) else b for a, b in zip(lowered, raw)) + b"\0"
+
+
 def _unit_codes() -> np.ndarray:
     data = np.frombuffer(f" {' '.join(UNITS)} ".encode(), dtype=np.uint8)
     starts, ends = word_spans(_IS_WORD[data])

@@ -172,7 +172,7 @@ def predicted_language(text: Column, prototypes: dict[str, list[float]]) -> Colu
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sequences = Sequences()
         names = sorted(prototypes)
-        table = np.array([prototypes[n] for n in names], dtype=np.float32).reshape(len(names), -1)
+        table = np.array([prototypes[n] for n in names], dtype=np.float32).reshape(len(names), DIMENSIONS)
         table = table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-12)
         for batch in batches:
             texts = ["" if t is None else t for t in batch.to_pylist()]

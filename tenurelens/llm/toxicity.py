@@ -98,7 +98,7 @@ class ToxicityFeatures:
             (text.count(",") + text.count(".")) / size * 100,
             odd / n * 100,
             float(masked),
-            float(np.log1p(n)),
+            float(np.log1p(len(words))),
         ]
 
 

@@ -24,7 +24,7 @@ from tenurelens.session import materialize, table_path
 ALLOW, BLOCK = "allow", "block"
 ORDER = 5
 SLOTS = 1 << 17
-SMOOTHING = 2.0
+SMOOTHING = 10.0
 ALPHABET = 256
 SCORE_BINS = 400
 
@@ -186,11 +186,12 @@ def calibrated_threshold(scored: DataFrame) -> float:
     good, bad = sum(r["good"] for r in counts), sum(r["bad"] for r in counts)
     if not good or not bad:
         return 0.0
-    best, threshold, lost, stopped = -1.0, 0.0, 0, 0
+    best, threshold, lost, stopped, below = -1.0, 0.0, 0, 0, 0
     for r in counts:
         if (right := (good - lost) / good + stopped / bad) > best:
-            best, threshold = right, low + r["bin"] * width
-        lost, stopped = lost + r["good"], stopped + r["bad"]
+            # The middle of the gap between the scores on either side.
+            best, threshold = right, low + (below + r["bin"]) / 2 * width
+        lost, stopped, below = lost + r["good"], stopped + r["bad"], r["bin"] + 1
     return float(threshold)
 
 
