@@ -17,7 +17,6 @@ Null texts are encoded like empty ones: no ids, and an empty decoded text.
 from __future__ import annotations
 
 import os
-import re
 import sys
 import zlib
 from array import array
@@ -40,10 +39,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 ENCODED_SCHEMA = "doc_id bigint, ids array<int>, decoded string"
 
 _FIRST_REACH = 64
-_MEMO_WORDS = 800_000
+_MEMO_WORDS = 1_200_000
 _CHUNK_CHARS = 2_000_000
-#: A full stop or comma after a letter or digit, before a blank or the end.
-_POINT = re.compile(r"(?<=[A-Za-z0-9])([.,])(?=[ \n]|\Z)")
 _PROBES = ("one two", "it's 42\nof  them", " xé !? y ")
 
 
@@ -92,9 +89,12 @@ class TextEncoder:
         self.by_word = all(
             self._ids(text).tolist() == [i for w in text.split() for i in self._ids(w).tolist()] for text in _PROBES
         )
-        self.points_apart = all(
-            self._ids(w + p).tolist() == self._ids(w).tolist() + self._ids(p).tolist() for w in ("aB", "x9") for p in ".,"
-        )
+        self.points = {
+            p: self._ids(p).tobytes()
+            for p in ".,"
+            if all(self._ids(w + p).tolist() == self._ids(w).tolist() + self._ids(p).tolist() for w in ("aB", "x9"))
+        }
+        self.ignores_case = self._ids("Word WORD").tolist() == self._ids("word word").tolist()
         tokens = self.tokenizer.get_vocab()
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.ends_word = np.zeros(max(tokens.values(), default=0) + 1, dtype=bool)
@@ -116,8 +116,6 @@ class TextEncoder:
             elif not self.by_word:
                 parts.append(self._ids(text).tobytes())
             else:
-                if self.points_apart:
-                    text = _POINT.sub(r" \1", text)
                 words = text.replace("\n", " ").split(" ")
                 known = list(map(self.words.get, words))
                 if None in known:
@@ -126,14 +124,23 @@ class TextEncoder:
                     parts.append(b"")
                 else:
                     parts.append(b"".join(known))
-        self._learn(list(new))
+        self._learn(new)
         for at, words in waiting.items():
             parts[at] = b"".join(map(self.words.__getitem__, words))
         lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4
         return np.frombuffer(b"".join(parts), dtype=np.int32), lengths
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words. Those of letters only go in one text, where each ends with an end-of-word token."""
+    def _learn(self, new: set[str]) -> None:
+        """Encode new words.
+
+        Where the tokenizer ignores case, so does the memo for ASCII letters. A
+        word with a full stop or comma behind it has the ids of both. Words of
+        letters only go in one text, where each ends with an end-of-word token.
+        """
+        pointed = [w for w in new if w[-1:] in self.points and w[-2:-1].isascii() and w[-2:-1].isalnum()]
+        words = new.difference(pointed).union({w[:-1] for w in pointed} - self.words.keys())
+        capital = [w for w in words if self.ignores_case and w.isascii() and w.isalpha() and not w.islower()]
+        words = list(words.difference(capital).union({w.lower() for w in capital} - self.words.keys()))
         letters = [w for w in words if w.isalpha()]
         found = self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0]
         ids = np.array(found.ids, dtype=np.int32)
@@ -144,6 +151,8 @@ class TextEncoder:
             words = [w for w in words if not w.isalpha()]
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self.words[word] = array("i", found.ids).tobytes()
+        self.words.update((w, self.words[w.lower()]) for w in capital)
+        self.words.update((w, self.words[w[:-1]] + self.points[w[-1]]) for w in pointed)
 
     def _pieces(self, text: str, bounds: list[tuple[int, int]]) -> list[Piece]:
         found = self.tokenizer.encode_batch([text[a:b] for a, b in bounds], add_special_tokens=False)
