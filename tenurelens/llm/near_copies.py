@@ -11,7 +11,8 @@ pair holds the same elements, and its hash is a signature that both share.
    where the sets are similar enough. This connects most groups.
 3. Signatures whose documents still lie in several components give the pairs
    left between them. Bit sketches bound how far two sets differ from below,
-   so that pairs which can't link are dropped inside the join.
+   so that pairs which can't link are dropped inside the join, and large sets
+   must share more than a stray signature.
 
 Every candidate is verified on the whole sets. Pairs within one component aren't
 looked at any more, so a group of copies never grows into all of its pairs,
@@ -29,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tenurelens.llm.hashing import MULTIPLIER, scramble, word_hashes, word_spans
-from tenurelens.session import materialize, table_path
+from tenurelens.session import intermediates, materialize, release, table_path
 
 #: A linked pair has a similarity of at least SIMILAR[0] / SIMILAR[1].
 SIMILAR = (90, 100)
@@ -205,7 +206,10 @@ def _stored_sets(docs: DataFrame, pairs: DataFrame, shingle: int) -> DataFrame:
 
 def linked_pairs(docs: DataFrame, pairs: DataFrame, shingle: int, bands: Bands) -> DataFrame:
     """The pairs ``a, b`` whose whole sets reach the similarity."""
+    spark = docs.sparkSession
+    before = intermediates()
     sets = materialize(_stored_sets(docs, pairs, shingle), "shingle-sets")
+    stored = intermediates() - before
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,7 +223,9 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame, shingle: int, bands: Bands)
     joined = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("of_a")), "a").join(
         sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("of_b")), "b"
     )
-    return joined.select("a", "b", "of_a", "of_b").mapInArrow(similar, "a bigint, b bigint")
+    linked = materialize(joined.select("a", "b", "of_a", "of_b").mapInArrow(similar, "a bigint, b bigint"), "linked")
+    release(spark, stored)
+    return linked
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -249,16 +255,31 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("doc_id"), F.col("v").alias("component")).unionByName(lowest)
 
 
+def _apart() -> Column:
+    """In how many bits the sketches of ``x`` and ``y`` differ: the sets differ in as many elements or more."""
+    return sum((F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in _SKETCH), F.lit(0))
+
+
 def _can_link(bands: Bands) -> Column:
     """Whether sizes and sketches of ``x`` and ``y`` allow the similarity."""
     x, y = F.col("x.n"), F.col("y.n")
-    apart = sum((F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in _SKETCH), F.lit(0))
     return (
         (F.least(x, y) * bands.whole >= F.greatest(x, y) * bands.share)
-        & (apart * (bands.whole + bands.share) <= (x + y) * (bands.whole - bands.share))
+        & (_apart() * (bands.whole + bands.share) <= (x + y) * (bands.whole - bands.share))
     )
 
 
+def _enough(common: Column, sizes: Column, bands: Bands) -> Column:
+    """Whether large sets have enough signatures in common.
+
+    Elements fall into partitions by their hash. If two sets differ in at most k
+    elements, about 37 % or more of over k partitions hold none of those. From
+    k = 100 on, less than a tenth is as unlikely as two equal 64-bit hashes.
+    """
+    k = sizes * (bands.whole - bands.share) / (bands.whole + bands.share)
+    return (k < 100) | (common * 10 >= k)
+
+
 def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: tuple[int, int] = SIMILAR) -> DataFrame:
     """Group the rows of ``doc_id, text`` that are linked, directly or through others.
 
@@ -289,12 +310,12 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: tuple[int, int
     possible = (
         stars.join(one.alias("x"), F.col("x.doc_id") == stars["doc_id"])
         .join(one.alias("y"), F.col("y.doc_id") == F.col("first"))
-        .where(_can_link(bands))
+        .where(_can_link(bands) & _enough(F.col("common"), F.col("x.n") + F.col("y.n"), bands))
         .select(stars["doc_id"].alias("b"), F.col("first").alias("a"), "common")
     )
     # The document with the most signatures in common is the likeliest link.
     best = possible.groupBy("b").agg(F.max_by("a", F.struct("common", -F.col("a"))).alias("a")).select("a", "b")
-    links = materialize(linked_pairs(docs, materialize(best, "pairs"), shingle, bands), "linked")
+    links = linked_pairs(docs, materialize(best, "pairs"), shingle, bands)
     group = materialize(components(links), "components")
     grouped = shared.join(group, "doc_id", "left").select(
         "signature", "doc_id", F.coalesce("component", "doc_id").alias("component")
@@ -311,11 +332,17 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: tuple[int, int
         open_rows.alias("x")
         .join(open_rows.alias("y"), F.col("x.signature") == F.col("y.signature"))
         .where((F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component")) & _can_link(bands))
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-        .distinct()
+        .select(
+            F.col("x.doc_id").alias("a"),
+            F.col("y.doc_id").alias("b"),
+            (F.col("x.n") + F.col("y.n")).alias("sizes"),
+            (_apart() / (F.col("x.n") + F.col("y.n"))).alias("apart"),
+        )
+        .groupBy("a", "b", "sizes", "apart")
+        .agg(F.count("*").alias("common"))
+        .where(_enough(F.col("common"), F.col("sizes"), bands))
     )
-    more = linked_pairs(docs, materialize(left, "pairs"), shingle, bands)
-    group = components(links.unionByName(more))
+    group = _join_components(docs, materialize(left, "open-pairs"), links, group, shingle, bands)
     members = chosen.join(group, F.col("first_id") == F.col("doc_id"), "left").select(
         "n", "low", "high", F.coalesce("component", "first_id").alias("component")
     )
@@ -327,6 +354,35 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: tuple[int, int
     )
 
 
+def _join_components(
+    docs: DataFrame, left: DataFrame, links: DataFrame, group: DataFrame, shingle: int, bands: Bands
+) -> DataFrame:
+    """Components after testing the pairs ``a, b, apart`` that still lie between two of them.
+
+    Of the pairs between the same two components the likeliest are tested
+    first; one link makes the others needless. Each round tests more of what is
+    left, until nothing is.
+    """
+    each = 1
+    while True:
+        of = lambda name: group.select(F.col("doc_id").alias(name), F.col("component").alias(f"of_{name}"))
+        between = (
+            left.select("a", "b", "apart")
+            .join(of("a"), "a", "left")
+            .join(of("b"), "b", "left")
+            .withColumns({"of_a": F.coalesce("of_a", "a"), "of_b": F.coalesce("of_b", "b")})
+            .where("of_a != of_b")
+        )
+        likeliest = Window.partitionBy(F.least("of_a", "of_b"), F.greatest("of_a", "of_b")).orderBy("apart", "a", "b")
+        left = materialize(between.withColumn("rank", F.row_number().over(likeliest)), "open-pairs")
+        if not left.head(1):
+            return group
+        links = links.unionByName(linked_pairs(docs, left.where(F.col("rank") <= each).select("a", "b"), shingle, bands))
+        group = materialize(components(links), "components")
+        left = left.where(F.col("rank") > each)
+        each *= 8
+
+
 def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents that are near copies of each other."""
     return near_copies(spark.read.parquet(table_path(tables_dir, "documents")))
