@@ -121,10 +121,33 @@ def spread(df):
     return df
 
 
+_made_dirs: set[str] = set()
+
+
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A folder path, unique to this call, below the shared working folder."""
     base = ensure_work_dir(spark)
-    return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+    _made_dirs.add(path)
+    return path
+
+
+def intermediates() -> frozenset[str]:
+    """The folders that jobs of this process have stored tables in and not released yet."""
+    return frozenset(_made_dirs)
+
+
+def release(spark: SparkSession, paths) -> None:
+    """Delete stored intermediates once no DataFrame reads them any more.
+
+    Only folders that this process made itself are accepted.
+    """
+    for path in list(paths):
+        if path not in _made_dirs:
+            raise ValueError(f"not an intermediate of this process: {path}")
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+        _made_dirs.discard(path)
 
 
 def table_path(tables_dir: str, name: str) -> str:
