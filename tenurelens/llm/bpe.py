@@ -39,7 +39,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 ENCODED_SCHEMA = "doc_id bigint, ids array<int>, decoded string"
 
 _FIRST_REACH = 64
-_MEMO_WORDS = 1_200_000
+_MEMO_WORDS = 400_000
 _CHUNK_CHARS = 2_000_000
 _PROBES = ("one two", "it's 42\nof  them", " xé !? y ")
 
