@@ -9,7 +9,7 @@ place. From an agreeing token on, two BPE encodings can't differ, so the
 joined ids are those of the whole text.
 
 Shorter texts, where the tokenizer never joins text across blanks, are encoded
-word by word, each distinct word about once per Python worker.
+word by word, each distinct word about once per task.
 
 Null texts are encoded like empty ones: no ids, and an empty decoded text.
 """
@@ -17,13 +17,10 @@ Null texts are encoded like empty ones: no ids, and an empty decoded text.
 from __future__ import annotations
 
 import os
-import sys
-import zlib
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
-from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -218,19 +215,6 @@ class TextEncoder:
         return None
 
 
-def process_encoder(definition: str, piece_chars: int = PIECE_CHARS) -> TextEncoder:
-    """The encoder of this Python worker, made by its first task.
-
-    A worker runs many tasks, but functions shipped by value get new globals
-    with each, so the encoder is kept in a module of its own.
-    """
-    kept = sys.modules.setdefault("tenurelens_worker_state", ModuleType("tenurelens_worker_state")).__dict__
-    key = f"encoder {piece_chars} {zlib.crc32(definition.encode())}"
-    if key not in kept:
-        kept[key] = TextEncoder(definition, piece_chars)
-    return kept[key]
-
-
 def text_chunks(batch: pa.RecordBatch, chars: int = _CHUNK_CHARS) -> Iterator[tuple[pa.Array, list[str]]]:
     """Keys and texts of a ``key, text`` batch, in runs of about ``chars`` bytes of text.
 
@@ -253,7 +237,7 @@ def encode_documents(docs: DataFrame, definition: str, piece_chars: int = PIECE_
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = process_encoder(definition, piece_chars)
+        encoder = TextEncoder(definition, piece_chars)
         for batch in batches:
             for keys, texts in text_chunks(batch):
                 ids, lengths = encoder.encode(texts)

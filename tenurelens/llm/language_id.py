@@ -28,8 +28,8 @@ DIMENSIONS = 1024
 PROFILE_SCHEMA = "lang string, profile array<double>"
 PREDICTION_SCHEMA = "lang_pred string, score double"
 
-_CHUNK_CHARS = 1_000_000
-_CHUNK_TEXTS = 256
+_CHUNK_CHARS = 400_000
+_CHUNK_TEXTS = 128
 _BLOCK = 4096
 
 
