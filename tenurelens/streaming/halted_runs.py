@@ -28,7 +28,7 @@ from tenurelens.sources import schemas, sinks
 # Folders the stored log is split into by a hash of the run id. A batch
 # re-reads only the folders of the runs it touched; each batch writes at most
 # one file per folder and task, so more folders pay off only when a batch
-# touches few runs. A store must keep the count it was started with.
+# touches few runs. A store keeps the count it was started with.
 LOG_BUCKETS = 64
 
 
@@ -82,8 +82,12 @@ def start_halted_runs_stream(
     """Start the monitor over the Parquet files of ``source_dir`` and return the query.
 
     ``source_dir`` may be a glob such as ``/logs/day=*``; ``file_glob``
-    filters file names. ``log_buckets`` must stay the same for one store.
+    filters file names. ``log_buckets`` counts for a new store only; a later
+    start goes on with the count stored there.
     """
+    settings = f"{store}/settings"
+    sinks.create_table_once(spark.range(1).select(F.lit(log_buckets).alias("log_buckets")), settings)
+    log_buckets = spark.read.parquet(settings).first()["log_buckets"]
     reader = spark.readStream.schema(schemas.FETCH_LOG).option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

@@ -67,7 +67,10 @@ def test_stream_restart_neither_loses_nor_repeats_rows(spark, sf001, tmp_path):
     assert {(r.run_id, r.halt_seq) for r in hr.halted_runs_report(spark, store).collect()} == _batch_halts(spark, source)
     for i, part in enumerate(parts[2:], start=2):
         part.coalesce(1).write.parquet(os.path.join(source, f"part{i}"))
-    q = hr.start_halted_runs_stream(spark, source + "/part*", store, checkpoint, file_glob="*.parquet", files_per_trigger=1)
+    # Another bucket count must not hide what the store already holds.
+    q = hr.start_halted_runs_stream(
+        spark, source + "/part*", store, checkpoint, file_glob="*.parquet", files_per_trigger=1, log_buckets=48
+    )
     q.awaitTermination()
     report = {(r.run_id, r.halt_seq) for r in hr.halted_runs_report(spark, store).collect()}
     assert report == _batch_halts(spark, source)
