@@ -18,6 +18,7 @@ by value.
 from __future__ import annotations
 
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 
@@ -124,6 +125,7 @@ class _TreeBuilder(HTMLParser):
         self.stack = [self.root]
         self.elements = []
         self.formatting = []
+        self.after_comment = False
 
     def _open(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
@@ -225,9 +227,12 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_startendtag(self, tag, attrs):
+        # A slash before the tag's end closes nothing in HTML.
         self.handle_starttag(tag, attrs)
-        if tag not in VOID:
-            self.handle_endtag(tag)
+
+    def handle_comment(self, data):
+        # The text behind a comment is a node of its own.
+        self.after_comment = True
 
     def handle_endtag(self, tag):
         if tag in FORMATTING and self._end_formatting(tag):
@@ -245,7 +250,12 @@ class _TreeBuilder(HTMLParser):
             self._reconstruct()
         elif not any(n.tag in ("table", "tbody", "thead", "tfoot", "tr") for n in self.stack[-1:]):
             self._reconstruct()
-        self.stack[-1].children.append(data)
+        children = self.stack[-1].children
+        if children and isinstance(children[-1], str) and not self.after_comment:
+            children[-1] += data
+        else:
+            children.append(data)
+        self.after_comment = False
 
 
 def parse(html):
@@ -297,128 +307,78 @@ def profile_fields(html):
     return grade_text, title_text, reviews
 
 
-RESULT_LAYOUTS = ("120726", "120201", "base")
-
-
-def _child_elements(node):
-    return [c for c in node.children if isinstance(c, Element)]
-
-
-def _links_of(container):
-    """Direct child anchors with an ``href``: their href and text."""
-    if container is None:
-        return []
-    return [
-        {"href": c.attrs["href"], "text": c.text()}
-        for c in _child_elements(container)
-        if c.tag == "a" and "href" in c.attrs
-    ]
-
-
-def _entry_120726(entry):
-    body = entry.find("div", cls="gs_ri")
-    if body is None:
-        return None
-    heading = body.find("h3", cls="gs_rt")
-    title = href = None
-    linked = False
-    if heading is not None:
-        anchor = heading.find("a")
-        if anchor is not None and "href" in anchor.attrs:
-            title, href, linked = anchor.text(), anchor.attrs["href"], True
-        else:
-            title = heading.text(skip_tags=("span",))
-    byline = body.find("div", cls="gs_a")
-    excerpt_div = body.find("div", cls="gs_rs")
-    excerpt = None
-    if excerpt_div is not None:
-        nodes = excerpt_div.text_nodes()
-        excerpt = "".join(nodes) if nodes else None
-    return title, href, linked, byline.text() if byline is not None else None, excerpt, _links_of(
-        body.find("div", cls="gs_fl")
+class ResultLayout(NamedTuple):
+    """Where an article entry keeps its parts, as paths of ``tag.class`` steps; None if it has no such part."""
+
+    heading: str
+    links: str
+    byline: str | None = None
+    excerpt: str | None = None
+    plain_titles: bool = False  # a heading without a link is a title too, less its spans
+
+
+#: Layouts of stored result pages by name, the current one first.
+RESULT_LAYOUTS = {
+    "120726": ResultLayout(
+        heading="div.gs_ri h3.gs_rt",
+        links="div.gs_ri div.gs_fl",
+        byline="div.gs_ri div.gs_a",
+        excerpt="div.gs_ri div.gs_rs",
+        plain_titles=True,
+    ),
+    "120201": ResultLayout(heading="h3.gs_rt", links="div.gs_fl", byline="div.gs_a"),
+    "base": ResultLayout(heading="div.gs_rt h3", links="font span.gs_fl"),
+}
+
+
+def _part(entry, path):
+    """The element that a path of ``tag.class`` steps leads to, or None."""
+    node = entry if path else None
+    for step in (path or "").split():
+        tag, _, cls = step.partition(".")
+        node = node.find(tag, cls=cls)
+        if node is None:
+            break
+    return node
+
+
+def _article(entry, layout):
+    """Raw texts and links of one article entry; None for an entry without a heading."""
+    heading, links, byline, excerpt = (
+        _part(entry, path) for path in (layout.heading, layout.links, layout.byline, layout.excerpt)
     )
-
-
-def _entry_120201(entry):
-    title = href = byline = None
-    linked = False
-    links = []
-    for child in _child_elements(entry):
-        if child.tag == "h3" and child.has_class("gs_rt"):
-            anchor = child.find("a")
-            if anchor is not None and "href" in anchor.attrs:
-                title, href, linked = anchor.text(), anchor.attrs["href"], True
-        elif child.tag == "div" and child.has_class("gs_a"):
-            byline = child.text()
-        elif child.tag == "div" and child.has_class("gs_fl"):
-            links = _links_of(child)
-    return title, href, linked, byline, None, links
-
-
-def _entry_base(entry):
-    title = href = None
-    linked = False
-    links = []
-    for child in _child_elements(entry):
-        if child.tag == "div" and child.has_class("gs_rt"):
-            heading = child.find("h3")
-            anchor = heading.find("a") if heading is not None else None
-            if anchor is not None and "href" in anchor.attrs:
-                title, href, linked = anchor.text(), anchor.attrs["href"], True
-        elif child.tag == "font":
-            for inner in _child_elements(child):
-                if inner.tag == "span" and inner.has_class("gs_fl"):
-                    links = _links_of(inner)
-    return title, href, linked, None, None, links
-
-
-_LAYOUT_READERS = {"120726": _entry_120726, "120201": _entry_120201, "base": _entry_base}
+    if heading is None:
+        return None
+    anchor = heading.find("a")
+    title = anchor.text() if anchor is not None else None
+    if anchor is None and layout.plain_titles:
+        title = heading.text(skip_tags=("span",))
+    href = anchor.attrs.get("href") if anchor is not None else None
+    return {
+        "title": title,
+        "href": href,
+        "linked": href is not None,
+        "byline": byline.text() if byline is not None else None,
+        "excerpt": excerpt.text() if excerpt is not None else None,
+        "links": [
+            {"href": c.attrs["href"], "text": c.text()}
+            for c in (links.children if links is not None else ())
+            if isinstance(c, Element) and c.tag == "a" and "href" in c.attrs
+        ],
+    }
 
 
 def result_fields(html, layout="120726"):
     """Total banner text and article entries of a stored article result page.
 
-    Each ``div.gs_r`` counts a position, in document order. ``layout`` picks
-    where an entry keeps its parts:
-
-    * ``120726`` (current): inside ``div.gs_ri``, the ``h3.gs_rt`` title
-      (link text and href, or the text outside spans), ``div.gs_a``,
-      ``div.gs_rs`` and the links of ``div.gs_fl``;
-    * ``120201``: direct children ``h3.gs_rt`` (linked titles only),
-      ``div.gs_a`` and ``div.gs_fl``; no excerpt;
-    * ``base``: a ``div.gs_rt`` holding ``h3 > a`` and links in
-      ``font > span.gs_fl``; no year or excerpt.
+    Each ``div.gs_r`` counts a position, in document order, also when it has no
+    heading and is left out. ``layout`` is a key of ``RESULT_LAYOUTS``.
     """
-    read_entry = _LAYOUT_READERS[layout]
     root, elements = parse(html)
     banner = root.find("div", id_="gs_ab_md")
-    banner_text = None
-    if banner is not None:
-        nodes = banner.text_nodes()
-        banner_text = nodes[0] if nodes else None
-    entries = []
-    pos = 0
-    for el in elements:
-        if el.tag != "div" or not el.has_class("gs_r"):
-            continue
-        here = pos
-        pos += 1
-        found = read_entry(el)
-        if found is None:
-            continue
-        title, href, linked, byline, excerpt, links = found
-        entries.append(
-            {
-                "pos": here,
-                "title": title,
-                "href": href,
-                "linked": linked,
-                "byline": byline,
-                "excerpt": excerpt,
-                "links": links,
-            }
-        )
-    return banner_text, entries
+    texts = banner.text_nodes() if banner is not None else []
+    found = [_article(el, RESULT_LAYOUTS[layout]) for el in elements if el.tag == "div" and el.has_class("gs_r")]
+    return texts[0] if texts else None, [{"pos": pos, **e} for pos, e in enumerate(found) if e is not None]
 
 
 # --- Arrow batch adapters (run inside mapInArrow) --------------------------

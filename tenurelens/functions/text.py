@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # leaving tabs and newlines in place.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 # A token is a maximal run of Unicode letters and digits.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
@@ -67,7 +69,9 @@ def try_int(c: Column | str) -> Column:
 
 
 def try_double(c: Column | str) -> Column:
-    return col_of(c).try_cast("double")
+    """A plain decimal number, or NULL; the cast alone also takes ``NaN`` and ``5d``."""
+    c = col_of(c).cast("string")
+    return F.when(c.rlike(_NUMBER), c.try_cast("double"))
 
 
 def year_of_date_text(c: Column | str) -> Column:

@@ -156,9 +156,14 @@ def attach_citations(articles: DataFrame, exports: DataFrame) -> DataFrame:
 
     Exact repeats collapse; several texts for one link resolve to the
     smallest. Exports are first reduced to one row per link, so the join
-    never multiplies articles.
+    never multiplies articles. Articles without a link match nothing; a second
+    key deals them over all tasks instead of the one that gets NULL.
     """
     texts = exports.groupBy("url_citation").agg(F.min("citation_data").alias("citation_data"))
-    return articles.join(texts, "url_citation", "left").withColumn(
-        "citation_data", F.coalesce("citation_data", F.lit(""))
+    dealt = F.when(F.col("url_citation").isNull(), F.xxhash64("query_id", "pos")).otherwise(F.lit(0))
+    return (
+        articles.withColumn("_dealt", dealt)
+        .join(texts.withColumn("_dealt", F.lit(0).cast("bigint")), ["url_citation", "_dealt"], "left")
+        .drop("_dealt")
+        .withColumn("citation_data", F.coalesce("citation_data", F.lit("")))
     )

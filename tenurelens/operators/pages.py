@@ -53,11 +53,11 @@ def parse_profile_pages(profile_pages: DataFrame) -> DataFrame:
 def parse_result_pages(result_pages: DataFrame, layout: str = "120726") -> DataFrame:
     """One pass over article result pages giving the banner text and the entries.
 
-    ``layout`` names the result-page layout (see ``markup.result_fields``);
+    ``layout`` names the result-page layout (a key of ``markup.RESULT_LAYOUTS``);
     the current one is the default.
     """
     if layout not in markup.RESULT_LAYOUTS:
-        raise ValueError(f"layout must be one of {markup.RESULT_LAYOUTS}, not {layout!r}")
+        raise ValueError(f"layout must be one of {list(markup.RESULT_LAYOUTS)}, not {layout!r}")
     reader = functools.partial(markup.result_batches, layout=layout)
     return spread(result_pages.select("query_id", "html")).mapInArrow(reader, RESULT_SCHEMA)
 

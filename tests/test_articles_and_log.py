@@ -27,3 +27,26 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_same(job(spark, tables_dir), tables_dir, sql)
+
+
+def test_department_phrases_are_literal_and_stand_between_other_characters(spark):
+    from tenurelens.operators.publications import match_articles
+
+    texts = ["Art history", "smart history", "a (r&d) lab", r"on c\E lab", "x, fine  arts", "fine arts"]
+    papers = spark.createDataFrame(
+        [(i, 0, t, "", ["Ann Lee"]) for i, t in enumerate(texts)],
+        "query_id bigint, pos int, title string, excerpt string, authors array<string>",
+    )
+    depts = ["art", "r&d", r"c\e", "fine arts", "(r", None]
+    authors = spark.createDataFrame([("ann lee", "c", d) for d in depts], "name string, campus string, dept string")
+    found = {(r.dept, r.query_id) for r in match_articles(authors, papers).collect()}
+    assert found == {("art", 0), ("r&d", 2), (r"c\e", 3), ("fine arts", 5), ("(r", 2)}
+
+
+def test_only_plain_numbers_are_numbers(spark):
+    from tenurelens.functions.text import try_double
+
+    texts = ["4.5", " 3 ", "-1e1", ".5", "NaN", "5d", "5f", "Infinity", "", "x", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = [r.n for r in df.select("i", try_double("t").alias("n")).orderBy("i").collect()]
+    assert found == [4.5, 3.0, -10.0, 0.5] + [None] * 7

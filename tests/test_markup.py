@@ -62,3 +62,21 @@ def test_older_result_layouts():
     assert entries == [{"pos": 0, "title": "Base", "href": "http://x.example/p.pdf", "linked": True,
                         "byline": None, "excerpt": None,
                         "links": [{"href": "/scholar?cluster=9", "text": "All 4 versions"}]}]
+
+
+def test_slash_in_a_start_tag_closes_nothing():
+    assert markup.page_links('<a href="/x"/>text</a><br/>') == [("/x", "text")]
+
+
+def test_stray_angle_bracket_does_not_split_a_text_but_a_comment_does():
+    assert markup.result_fields('<div id="gs_ab_md">About 1 < 2 results</div>')[0] == "About 1 < 2 results"
+    assert markup.result_fields('<div id="gs_ab_md">About 7<!-- n --> results</div>')[0] == "About 7"
+
+
+def test_title_of_an_anchor_without_href_and_empty_excerpt():
+    html = ('<div class="gs_r"><div class="gs_ri"><h3 class="gs_rt">[PDF] <a>Only this</a></h3>'
+            '<div class="gs_rs"></div></div></div>'
+            '<div class="gs_r"><div class="gs_ri"><h3 class="gs_rt"><span>[CITATION]</span> Plain</h3></div></div>')
+    _, (first, second) = markup.result_fields(html)
+    assert (first["title"], first["href"], first["linked"], first["excerpt"]) == ("Only this", None, False, "")
+    assert (second["title"], second["linked"], second["excerpt"]) == (" Plain", False, None)
