@@ -1,12 +1,14 @@
 """Benchmark passages in documents, also with other numbers, names or units.
 
-Texts are brought to templates first: numbers, units of measure and capitalised
-words inside a sentence become typed placeholders. Every run of ``WINDOW``
-template words is hashed, and the documents' windows are joined with the
-benchmark's. Windows that line up between one item and one document are then
-compared slot by slot: a passage counts only if each value of the item always
-stands for the same value in the document, as in a question asked again with
-other values. A run of placeholders alone is no window.
+Texts are brought to templates first: numbers with their separators, units of
+measure and runs of capitalised words inside a sentence become one typed
+placeholder each. Every run of ``WINDOW`` template words is hashed, and the
+documents' windows are joined with the benchmark's. Windows that line up between
+one item and one document are then compared slot by slot: a passage counts only
+if each value of the item always stands for the same value in the document, as
+in a question asked again with other values. Words added or left out shift the
+rest of a passage, so what lines up at neighbouring places is added up. A run of
+placeholders alone is no window.
 
 The documents' windows never leave their task unless a bit table of fixed size
 says that the benchmark may hold them, so the join moves few rows whatever the
@@ -15,6 +17,7 @@ sizes of the two tables.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,6 +46,8 @@ _NUMBER, _NAME, _UNIT = 11, 12, 13
 _BYTE = np.arange(256)
 _IS_WORD = ((_BYTE >= 48) & (_BYTE <= 57)) | ((_BYTE | 32) >= 97) & ((_BYTE | 32) <= 122) | (_BYTE >= 128)
 _ENDS_SENTENCE = np.isin(_BYTE, list(b".!?:\n\0"))
+#: Single characters that hold a number or a name of several words together.
+_IN_NUMBER, _IN_NAME = np.isin(_BYTE, list(b".,'")), np.isin(_BYTE, list(b" -"))
 
 
 class Templates:
@@ -59,6 +64,7 @@ class Templates:
         self.first = np.searchsorted(self.starts, np.concatenate([[0], text_ends]))
         if not len(self.starts):
             self.kinds, self.hashes = np.zeros(0, np.uint8), np.zeros(0, np.uint64)
+            self.heads = np.zeros(0, np.int64)
             return
         codes = word_hashes(np.frombuffer(_lowered(self.bytes, texts, raw), dtype=np.uint8), word, self.ends - self.starts)
         head = data[self.starts]
@@ -74,30 +80,39 @@ class Templates:
             np.uint8
         )
         self.hashes = np.where(self.kinds > 0, self.kinds.astype(np.uint64), codes)
+        gap = data[self.ends[:-1]]
+        held = (self.kinds[1:] == _NUMBER) & _IN_NUMBER[gap] | (self.kinds[1:] == _NAME) & _IN_NAME[gap]
+        joined = held & (self.kinds[1:] == self.kinds[:-1]) & (self.starts[1:] - self.ends[:-1] == 1)
+        #: The first word of each template word; only placeholders have more than one.
+        self.heads = np.flatnonzero(np.concatenate([[True], ~joined]))
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """First word and hash of every window that lies within one text and holds enough literal words."""
-        n = len(self.hashes) - WINDOW + 1
+        """First template word and hash of every window that lies within one text and holds enough literal words."""
+        n = len(self.heads) - WINDOW + 1
         if n <= 0:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        hashes, literal = self.hashes[self.heads], np.concatenate([[0], np.cumsum(self.kinds[self.heads] == 0)])
         total = np.zeros(n, dtype=np.uint64)
         for i in range(WINDOW):
-            total = total * np.uint64(MULTIPLIER) + self.hashes[i : i + n]
-        literal = np.concatenate([[0], np.cumsum(self.kinds == 0)])
-        fits = literal[WINDOW:] - literal[:-WINDOW] >= LITERALS
-        for i in range(1, WINDOW):  # a window must not run over the first word of another text
-            crossing = self.first[1:-1] - i
-            fits[crossing[(crossing >= 0) & (crossing < n)]] = False
+            total = total * np.uint64(MULTIPLIER) + hashes[i : i + n]
+        owner = self.owner(self.heads)
+        fits = (literal[WINDOW:] - literal[:-WINDOW] >= LITERALS) & (owner[:n] == owner[WINDOW - 1 :])
         at = np.flatnonzero(fits)
         return at, scramble(total[at])
 
+    def owner(self, words: np.ndarray) -> np.ndarray:
+        """The number of the text that each word belongs to."""
+        return np.searchsorted(self.first, words, side="right") - 1
+
     def slots(self, at: int) -> list[str]:
-        """The values behind the placeholders of the window at a word, with their places in it."""
-        return [
-            f"{i}:{self.bytes[self.starts[at + i] : self.ends[at + i]].decode('utf-8', 'replace').lower()}"
-            for i in range(WINDOW)
-            if self.kinds[at + i]
-        ]
+        """The values behind the placeholders of the window at a template word, with their places in it."""
+        found = []
+        for i in range(at, at + WINDOW):
+            if self.kinds[self.heads[i]]:
+                last = (self.heads[i + 1] if i + 1 < len(self.heads) else len(self.starts)) - 1
+                value = self.bytes[self.starts[self.heads[i]] : self.ends[last]]
+                found.append(f"{i - at}:{value.decode('utf-8', 'replace').lower()}")
+        return found
 
 
 def _lowered(joined: bytes, texts: list[str], raw: list[bytes]) -> bytes:
@@ -142,7 +157,7 @@ def template_windows(rows: DataFrame, filled: np.ndarray | None = None) -> DataF
                 for doc_ids, keys, texts in _chunks(batch):
                     templates = Templates(texts)
                     at, hashes = templates.windows()
-                    owner = np.searchsorted(templates.first, at, side="right") - 1
+                    owner = templates.owner(templates.heads[at])
                     counts = np.bincount(owner, minlength=len(texts) + 1)
                     if packed is not None:
                         bit = hashes & np.uint64(FILTER_BITS - 1)
@@ -152,7 +167,7 @@ def template_windows(rows: DataFrame, filled: np.ndarray | None = None) -> DataF
                         [
                             pa.array([doc_ids[o] for o in owner], pa.int64()),
                             pa.array([keys[o] for o in owner], pa.int64()),
-                            pa.array(at - templates.first[owner], pa.int64()),
+                            pa.array(templates.heads[at] - templates.first[owner], pa.int64()),
                             pa.array(counts[owner], pa.int32()),
                             pa.array(hashes.view(np.int64)),
                             pa.array([templates.slots(a) for a in at], pa.list_(pa.string())),
@@ -163,12 +178,49 @@ def template_windows(rows: DataFrame, filled: np.ndarray | None = None) -> DataF
     return rows.select(F.col("doc_id").cast("bigint"), "row", F.col("text").cast("string")).mapInArrow(windows, WINDOW_SCHEMA)
 
 
+def line_up(matches: list, n_windows: int, coverage: float) -> tuple[float, bool, int] | None:
+    """The best place of an item in a document: ``covered, changed, first_word``.
+
+    ``matches`` holds ``place, item_place, pairs`` of each window found, with the
+    item's and the document's value of each slot. Windows at one distance from
+    the item's belong together if their values are consistent. To each such group
+    are added those nearby, up to an item's length away, that agree with it, the
+    largest first. None if less than ``coverage`` of the windows line up.
+    """
+    groups: dict[int, tuple[set, dict]] = {}
+    torn = set()
+    for place, item_place, pairs in matches:
+        places, values = groups.setdefault(place - item_place, (set(), {}))
+        places.add(item_place)
+        if any(values.setdefault(item, doc) != doc for item, doc in pairs):
+            torn.add(place - item_place)
+    offsets = sorted(groups.keys() - torn)
+    reach, best = n_windows + WINDOW - 1, None
+    for base in sorted(offsets, key=lambda o: (-len(groups[o][0]), o)):
+        places, values, first = set(groups[base][0]), dict(groups[base][1]), (min(groups[base][0]), base)
+        near = offsets[bisect_left(offsets, base - reach) : bisect_right(offsets, base + reach)]
+        for offset in sorted(near, key=lambda o: (-len(groups[o][0]), abs(o - base))):
+            if len(places) == n_windows:
+                break
+            more, others = groups[offset]
+            if not more <= places and all(values.get(item, doc) == doc for item, doc in others.items()):
+                places |= more
+                values |= others
+                first = min(first, (min(more), offset))
+        covered = len(places) / n_windows
+        if covered >= coverage and (best is None or (covered, -first[1]) > (best[0], -best[2])):
+            best = covered, any(item != doc for item, doc in values.items()), first[1]
+        if len(groups[base][0]) == n_windows:
+            break
+    return best
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """Benchmark items found in documents: ``doc_id, item_id, covered, changed, first_word``.
 
     ``docs`` holds ``doc_id, text`` and ``benchmark`` ``item_id, text``. An item
     is found where at least ``coverage`` of its windows line up in a document
-    with consistent slots; ``covered`` is that share, ``changed`` whether a slot
+    with consistent slots, also with words added or left out between them; ``covered`` is that share, ``changed`` whether a slot
     has another value, and ``first_word`` the best place. One row per document
     and item. Null and empty texts, and items too short for a window, match
     nothing; rows of a repeated ``doc_id`` count as one document.
@@ -190,22 +242,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     )
     value = lambda slot: F.substring_index(slot, ":", -1)
     pairs = F.zip_with("item_slots", "slots", lambda a, b: F.struct(value(a).alias("item"), value(b).alias("doc")))
-    aligned = (
+    matches = (
         found.drop("n_windows")
         .join(known, "hash")
-        .groupBy("doc_id", "row", "item_id", "item_row", "item_windows", (F.col("place") - F.col("item_place")).alias("first_word"))
-        .agg(
-            F.count_distinct("item_place").alias("n"),
-            F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
-        )
+        .groupBy("doc_id", "row", "item_id", "item_row", "item_windows")
+        .agg(F.collect_set(F.struct("place", "item_place", pairs.alias("pairs"))).alias("matches"))
+        .where(F.size(F.array_distinct("matches.item_place")) / F.col("item_windows") >= coverage)
     )
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item")))
+    place = F.udf(lambda found, n: line_up(found, n, coverage), "covered double, changed boolean, first_word bigint")
     return (
-        aligned.withColumn("covered", F.col("n") / F.col("item_windows"))
-        .where((F.col("covered") >= coverage) & consistent)
-        .withColumn("changed", F.exists("pairs", lambda p: p["item"] != p["doc"]))
+        matches.select("doc_id", "item_id", place("matches", "item_windows").alias("at"))
+        .where("at is not null")
         .groupBy("doc_id", "item_id")
-        .agg(F.max_by(F.struct("covered", "changed", "first_word"), F.struct("covered", -F.col("first_word"))).alias("best"))
+        .agg(F.max_by("at", F.struct("at.covered", -F.col("at.first_word"))).alias("best"))
         .select("doc_id", "item_id", "best.covered", "best.changed", "best.first_word")
     )
 

@@ -165,3 +165,15 @@ def test_leaks_with_changed_slots(spark):
     assert {(r["doc_id"], r["item_id"], r["changed"]) for r in found} == {(10, 1, False), (11, 1, True)}
     assert decontamination.find_leaks(docs(spark, rows), benchmark.limit(0)).count() == 0
     assert decontamination.find_leaks(docs(spark, rows).limit(0), benchmark).count() == 0
+
+
+def test_leaks_with_words_added_or_split(spark):
+    item = "the old baker near the harbour in Paris sold about 500 loaves of bread to every sailor who came by"
+    rows = [
+        (1, item.replace("500", "1,000")),
+        (2, item.replace("500", "1.5").replace("Paris", "New York")),
+        (3, "so " + item.replace("sold", "always sold")),
+        (4, item.replace("in Paris sold about 500 loaves of bread", "was often out and had nothing to give")),
+    ]
+    found = decontamination.find_leaks(docs(spark, rows), spark.createDataFrame([(1, item)], "item_id bigint, text string"))
+    assert {(r["doc_id"], r["changed"], r["first_word"]) for r in found.collect()} == {(1, True, 0), (2, True, 0), (3, False, 1)}
