@@ -10,6 +10,10 @@ in a question asked again with other values. Words added or left out shift the
 rest of a passage, so what lines up at neighbouring places is added up. A run of
 placeholders alone is no window.
 
+Names are told by their capitals, which a copy in lower case or in capitals
+throughout doesn't have. So a window also counts as found where its plain words
+stand in the document, whatever their case.
+
 The documents' windows never leave their task unless a bit table of fixed size
 says that the benchmark may hold them, so the join moves few rows whatever the
 sizes of the two tables.
@@ -32,7 +36,7 @@ WINDOW = 5
 LITERALS = 3
 COVERAGE = 0.6
 FILTER_BITS = 1 << 22
-WINDOW_SCHEMA = "doc_id bigint, row bigint, place bigint, n_windows int, hash bigint, slots array<string>"
+WINDOW_SCHEMA = "doc_id bigint, row bigint, place bigint, n_windows int, hash bigint, slots array<string>, plain boolean"
 
 #: Units of measure, in lower case.
 UNITS = (
@@ -64,9 +68,11 @@ class Templates:
         self.first = np.searchsorted(self.starts, np.concatenate([[0], text_ends]))
         if not len(self.starts):
             self.kinds, self.hashes = np.zeros(0, np.uint8), np.zeros(0, np.uint64)
+            self.codes = self.hashes
             self.heads = np.zeros(0, np.int64)
             return
         codes = word_hashes(np.frombuffer(_lowered(self.bytes, texts, raw), dtype=np.uint8), word, self.ends - self.starts)
+        self.codes = codes
         head = data[self.starts]
         between = np.maximum.reduceat(
             np.concatenate([_ENDS_SENTENCE[data], [False]]),
@@ -88,33 +94,50 @@ class Templates:
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """First template word and hash of every window that lies within one text and holds enough literal words."""
-        n = len(self.heads) - WINDOW + 1
-        if n <= 0:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        hashes, literal = self.hashes[self.heads], np.concatenate([[0], np.cumsum(self.kinds[self.heads] == 0)])
-        total = np.zeros(n, dtype=np.uint64)
-        for i in range(WINDOW):
-            total = total * np.uint64(MULTIPLIER) + hashes[i : i + n]
+        hashes, literal = run_hashes(self.hashes[self.heads], WINDOW), np.concatenate([[0], np.cumsum(self.kinds[self.heads] == 0)])
         owner = self.owner(self.heads)
-        fits = (literal[WINDOW:] - literal[:-WINDOW] >= LITERALS) & (owner[:n] == owner[WINDOW - 1 :])
+        fits = (literal[WINDOW:] - literal[:-WINDOW] >= LITERALS) & (owner[: len(hashes)] == owner[WINDOW - 1 :])
         at = np.flatnonzero(fits)
-        return at, scramble(total[at])
+        return at, hashes[at]
+
+    def plain_runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and hash of every run of so many words that lies within one text, without placeholders."""
+        hashes, owner = run_hashes(self.codes, length), self.owner(np.arange(len(self.codes)))
+        at = np.flatnonzero(owner[: len(hashes)] == owner[length - 1 :])
+        return at, hashes[at]
 
     def owner(self, words: np.ndarray) -> np.ndarray:
         """The number of the text that each word belongs to."""
         return np.searchsorted(self.first, words, side="right") - 1
 
-    def slots(self, at: int) -> list[str]:
-        """The values behind the placeholders of the window at a template word, with their places in it."""
+    def slots(self, at: int, plain: bool = False) -> list[str]:
+        """The values behind the placeholders of the window at a template word, with their places in it.
+
+        With ``plain`` only those that lie within its first ``WINDOW`` plain words.
+        """
         found = []
         for i in range(at, at + WINDOW):
-            if self.kinds[self.heads[i]]:
-                last = (self.heads[i + 1] if i + 1 < len(self.heads) else len(self.starts)) - 1
+            last = (self.heads[i + 1] if i + 1 < len(self.heads) else len(self.starts)) - 1
+            if self.kinds[self.heads[i]] and not (plain and last >= self.heads[at] + WINDOW):
                 value = self.bytes[self.starts[self.heads[i]] : self.ends[last]]
                 found.append(f"{i - at}:{value.decode('utf-8', 'replace').lower()}")
         return found
 
 
+def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """One hash for every ``length`` values in a row, put together from runs of 1, 2, 4 ... values."""
+    if len(values) < length:
+        return np.zeros(0, np.uint64)
+    joined = lambda a, b, a_size, b_size: a[: len(b) - a_size] * np.uint64(pow(MULTIPLIER, b_size, 2**64)) + b[a_size:]
+    total, done, part, size = np.zeros(len(values) + 1, np.uint64), 0, values, 1
+    while True:
+        if length & size:
+            total, done = joined(total, part, done, size), done + size
+        if done == length:
+            return scramble(total)
+        part, size = joined(part, part, size, size), 2 * size
+
+
 def _lowered(joined: bytes, texts: list[str], raw: list[bytes]) -> bytes:
     """The joined texts in lower case, letters beyond A-Z included, each byte in its old place.
 
@@ -143,11 +166,48 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[list, list, list[str]]]:
             start, size = i + 1, 0
 
 
+def _benchmark_windows(t: Templates) -> tuple[np.ndarray, np.ndarray, list, np.ndarray]:
+    """First word, hash, slots and whether it is plain, of each window by its template and by its plain words."""
+    at, hashes = t.windows()
+    words = t.heads[at]
+    plain = run_hashes(t.codes, WINDOW)[words]
+    other = np.flatnonzero(plain != hashes)  # without placeholders both are the same
+    return (
+        np.concatenate([words, words[other]]),
+        np.concatenate([hashes, plain[other]]),
+        [t.slots(a) for a in at] + [t.slots(a, plain=True) for a in at[other]],
+        np.arange(len(at) + len(other)) >= len(at),
+    )
+
+
+def _known_windows(t: Templates, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, list, np.ndarray]:
+    """The same for the windows whose bit is set; plain ones have no slots."""
+
+    def known(hashes: np.ndarray) -> np.ndarray:
+        bit = hashes & np.uint64(FILTER_BITS - 1)
+        return packed[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+    at, hashes = t.windows()
+    by_word = np.zeros(len(t.codes), np.uint64)
+    by_word[t.heads[at]] = hashes
+    words, plain = t.plain_runs(WINDOW)
+    other = known(plain) & (plain != by_word[words])
+    hit = known(hashes)
+    at, words = at[hit], words[other]
+    return (
+        np.concatenate([t.heads[at], words]),
+        np.concatenate([hashes[hit], plain[other]]),
+        [t.slots(a) for a in at] + [[]] * len(words),
+        np.arange(len(at) + len(words)) >= len(at),
+    )
+
+
 def template_windows(rows: DataFrame, filled: np.ndarray | None = None) -> DataFrame:
     """Windows of ``doc_id, row, text`` rows; with ``filled`` only those whose bit is set.
 
-    ``place`` is the window's first word, ``n_windows`` the number of windows
-    of the whole text.
+    ``place`` is the window's first word, ``n_windows`` the number of places of
+    the whole text that have a window, and ``plain`` tells windows of plain words
+    from those with placeholders.
     """
     packed = None if filled is None else np.packbits(filled, bitorder="little")
 
@@ -155,24 +215,21 @@ def template_windows(rows: DataFrame, filled: np.ndarray | None = None) -> DataF
         with np.errstate(over="ignore"):
             for batch in batches:
                 for doc_ids, keys, texts in _chunks(batch):
-                    templates = Templates(texts)
-                    at, hashes = templates.windows()
-                    owner = templates.owner(templates.heads[at])
-                    counts = np.bincount(owner, minlength=len(texts) + 1)
-                    if packed is not None:
-                        bit = hashes & np.uint64(FILTER_BITS - 1)
-                        hit = packed[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
-                        at, hashes, owner = at[hit], hashes[hit], owner[hit]
+                    t = Templates(texts)
+                    words, hashes, slots, plain = _benchmark_windows(t) if packed is None else _known_windows(t, packed)
+                    owner = t.owner(words)
+                    counts = np.bincount(owner[~plain], minlength=len(texts) + 1)
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([doc_ids[o] for o in owner], pa.int64()),
                             pa.array([keys[o] for o in owner], pa.int64()),
-                            pa.array(templates.heads[at] - templates.first[owner], pa.int64()),
+                            pa.array(words - t.first[owner], pa.int64()),
                             pa.array(counts[owner], pa.int32()),
                             pa.array(hashes.view(np.int64)),
-                            pa.array([templates.slots(a) for a in at], pa.list_(pa.string())),
+                            pa.array(slots, pa.list_(pa.string())),
+                            pa.array(plain),
                         ],
-                        names=["doc_id", "row", "place", "n_windows", "hash", "slots"],
+                        names=["doc_id", "row", "place", "n_windows", "hash", "slots", "plain"],
                     )
 
     return rows.select(F.col("doc_id").cast("bigint"), "row", F.col("text").cast("string")).mapInArrow(windows, WINDOW_SCHEMA)
@@ -226,7 +283,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     nothing; rows of a repeated ``doc_id`` count as one document.
     """
     items = template_windows(benchmark.select(F.col("item_id").alias("doc_id"), F.xxhash64("text").alias("row"), "text"))
-    items = materialize(items.dropDuplicates(["doc_id", "row", "place"]), "benchmark-windows")
+    items = materialize(items.dropDuplicates(["doc_id", "row", "place", "hash"]), "benchmark-windows")
     filled = np.zeros(FILTER_BITS, dtype=bool)
     # At most one number per bit of the table comes to the driver.
     bits = items.select(F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit")).distinct().toPandas()["bit"]
@@ -239,11 +296,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
         F.col("n_windows").alias("item_windows"),
         "hash",
         F.col("slots").alias("item_slots"),
+        F.col("plain").alias("item_plain"),
     )
     value = lambda slot: F.substring_index(slot, ":", -1)
-    pairs = F.zip_with("item_slots", "slots", lambda a, b: F.struct(value(a).alias("item"), value(b).alias("doc")))
+    # Where the plain words are the same, so are the values.
+    found_slots = F.when(F.col("item_plain"), F.col("item_slots")).otherwise(F.col("slots"))
+    pairs = F.zip_with("item_slots", found_slots, lambda a, b: F.struct(value(a).alias("item"), value(b).alias("doc")))
     matches = (
-        found.drop("n_windows")
+        found.drop("n_windows", "plain")
         .join(known, "hash")
         .groupBy("doc_id", "row", "item_id", "item_row", "item_windows")
         .agg(F.collect_set(F.struct("place", "item_place", pairs.alias("pairs"))).alias("matches"))

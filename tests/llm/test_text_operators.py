@@ -162,7 +162,7 @@ def test_leaks_with_changed_slots(spark):
     ]
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "too short")], "item_id bigint, text string")
     found = decontamination.find_leaks(docs(spark, rows), benchmark).collect()
-    assert {(r["doc_id"], r["item_id"], r["changed"]) for r in found} == {(10, 1, False), (11, 1, True)}
+    assert {(r["doc_id"], r["item_id"], r["changed"]) for r in found} == {(10, 1, False), (11, 1, True), (14, 1, False)}
     assert decontamination.find_leaks(docs(spark, rows), benchmark.limit(0)).count() == 0
     assert decontamination.find_leaks(docs(spark, rows).limit(0), benchmark).count() == 0
 
@@ -177,3 +177,10 @@ def test_leaks_with_words_added_or_split(spark):
     ]
     found = decontamination.find_leaks(docs(spark, rows), spark.createDataFrame([(1, item)], "item_id bigint, text string"))
     assert {(r["doc_id"], r["changed"], r["first_word"]) for r in found.collect()} == {(1, True, 0), (2, True, 0), (3, False, 1)}
+
+
+def test_leaks_in_other_case(spark):
+    item = "we saw how Anna met Boris near Calais while Dora and Emil left for Fulda with Greta today"
+    rows = [(1, item.lower()), (2, item.upper()), (3, "Yes, " + item), (4, item.lower().replace(" met ", " left ").replace("near", "by").replace("and", "or"))]
+    found = decontamination.find_leaks(docs(spark, rows), spark.createDataFrame([(1, item)], "item_id bigint, text string"))
+    assert {(r["doc_id"], r["covered"], r["changed"]) for r in found.collect()} == {(i, 1.0, False) for i in (1, 2, 3)}
