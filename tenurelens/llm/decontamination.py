@@ -14,6 +14,10 @@ Names are told by their capitals, which a copy in lower case or in capitals
 throughout doesn't have. So a window also counts as found where its plain words
 stand in the document, whatever their case.
 
+A benchmark text too short for a window, or with too few literal words in each,
+is found where all its words stand in a document in the same order, numbers
+included.
+
 The documents' windows never leave their task unless a bit table of fixed size
 says that the benchmark may hold them, so the join moves few rows whatever the
 sizes of the two tables.
@@ -36,7 +40,7 @@ WINDOW = 5
 LITERALS = 3
 COVERAGE = 0.6
 FILTER_BITS = 1 << 22
-WINDOW_SCHEMA = "doc_id bigint, row bigint, place bigint, n_windows int, hash bigint, slots array<string>, plain boolean"
+WINDOW_SCHEMA = "doc_id bigint, row bigint, place bigint, n_windows int, hash bigint, slots array<string>, plain boolean, length int"
 
 #: Units of measure, in lower case.
 UNITS = (
@@ -166,22 +170,34 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[list, list, list[str]]]:
             start, size = i + 1, 0
 
 
-def _benchmark_windows(t: Templates) -> tuple[np.ndarray, np.ndarray, list, np.ndarray]:
-    """First word, hash, slots and whether it is plain, of each window by its template and by its plain words."""
+def _benchmark_windows(t: Templates) -> tuple[np.ndarray, np.ndarray, list, np.ndarray, np.ndarray]:
+    """First word, hash, slots, whether it is plain, and length of each window by its template and by its plain words.
+
+    Texts without a window give all their words as a single one.
+    """
     at, hashes = t.windows()
     words = t.heads[at]
     plain = run_hashes(t.codes, WINDOW)[words]
     other = np.flatnonzero(plain != hashes)  # without placeholders both are the same
+    sizes = np.diff(t.first)
+    whole = np.flatnonzero((sizes > 0) & (np.bincount(t.owner(words), minlength=len(sizes)) == 0))
+    n, whole_hashes = len(at) + len(other), [run_hashes(t.codes[t.first[i] : t.first[i + 1]], int(sizes[i])) for i in whole]
     return (
-        np.concatenate([words, words[other]]),
-        np.concatenate([hashes, plain[other]]),
-        [t.slots(a) for a in at] + [t.slots(a, plain=True) for a in at[other]],
-        np.arange(len(at) + len(other)) >= len(at),
+        np.concatenate([words, words[other], t.first[whole]]),
+        np.concatenate([hashes, plain[other], *whole_hashes]),
+        [t.slots(a) for a in at] + [t.slots(a, plain=True) for a in at[other]] + [[]] * len(whole),
+        np.arange(n + len(whole)) >= len(at),
+        np.concatenate([np.full(n, WINDOW), sizes[whole]]),
     )
 
 
-def _known_windows(t: Templates, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, list, np.ndarray]:
-    """The same for the windows whose bit is set; plain ones have no slots."""
+def _known_windows(
+    t: Templates, packed: np.ndarray, lengths: list[int]
+) -> tuple[np.ndarray, np.ndarray, list, np.ndarray, np.ndarray]:
+    """The same for the windows whose bit is set; plain ones have no slots.
+
+    Runs of the other ``lengths`` are given at their first place in each text.
+    """
 
     def known(hashes: np.ndarray) -> np.ndarray:
         bit = hashes & np.uint64(FILTER_BITS - 1)
@@ -193,17 +209,25 @@ def _known_windows(t: Templates, packed: np.ndarray) -> tuple[np.ndarray, np.nda
     words, plain = t.plain_runs(WINDOW)
     other = known(plain) & (plain != by_word[words])
     hit = known(hashes)
-    at, words = at[hit], words[other]
+    at, words, plain = at[hit], [words[other]], [plain[other]]
+    for length in lengths:
+        starts, runs = t.plain_runs(length)
+        starts, runs = starts[known(runs)], runs[known(runs)]
+        _, first = np.unique(np.stack([t.owner(starts).astype(np.uint64), runs]), axis=1, return_index=True)
+        words.append(starts[first])
+        plain.append(runs[first])
+    sizes = np.repeat([WINDOW, WINDOW, *lengths], [len(at), *map(len, words)])
     return (
-        np.concatenate([t.heads[at], words]),
-        np.concatenate([hashes[hit], plain[other]]),
-        [t.slots(a) for a in at] + [[]] * len(words),
-        np.arange(len(at) + len(words)) >= len(at),
+        np.concatenate([t.heads[at], *words]),
+        np.concatenate([hashes[hit], *plain]),
+        [t.slots(a) for a in at] + [[]] * (len(sizes) - len(at)),
+        np.arange(len(sizes)) >= len(at),
+        sizes,
     )
 
 
-def template_windows(rows: DataFrame, filled: np.ndarray | None = None) -> DataFrame:
-    """Windows of ``doc_id, row, text`` rows; with ``filled`` only those whose bit is set.
+def template_windows(rows: DataFrame, filled: np.ndarray | None = None, lengths: list[int] | None = None) -> DataFrame:
+    """Windows of ``doc_id, row, text`` rows; with ``filled`` only those whose bit is set, also of other ``lengths``.
 
     ``place`` is the window's first word, ``n_windows`` the number of places of
     the whole text that have a window, and ``plain`` tells windows of plain words
@@ -216,7 +240,8 @@ def template_windows(rows: DataFrame, filled: np.ndarray | None = None) -> DataF
             for batch in batches:
                 for doc_ids, keys, texts in _chunks(batch):
                     t = Templates(texts)
-                    words, hashes, slots, plain = _benchmark_windows(t) if packed is None else _known_windows(t, packed)
+                    found = _benchmark_windows(t) if packed is None else _known_windows(t, packed, lengths or [])
+                    words, hashes, slots, plain, sizes = found
                     owner = t.owner(words)
                     counts = np.bincount(owner[~plain], minlength=len(texts) + 1)
                     yield pa.RecordBatch.from_arrays(
@@ -224,12 +249,13 @@ def template_windows(rows: DataFrame, filled: np.ndarray | None = None) -> DataF
                             pa.array([doc_ids[o] for o in owner], pa.int64()),
                             pa.array([keys[o] for o in owner], pa.int64()),
                             pa.array(words - t.first[owner], pa.int64()),
-                            pa.array(counts[owner], pa.int32()),
+                            pa.array(np.maximum(counts[owner], 1), pa.int32()),
                             pa.array(hashes.view(np.int64)),
                             pa.array(slots, pa.list_(pa.string())),
                             pa.array(plain),
+                            pa.array(sizes, pa.int32()),
                         ],
-                        names=["doc_id", "row", "place", "n_windows", "hash", "slots", "plain"],
+                        names=["doc_id", "row", "place", "n_windows", "hash", "slots", "plain", "length"],
                     )
 
     return rows.select(F.col("doc_id").cast("bigint"), "row", F.col("text").cast("string")).mapInArrow(windows, WINDOW_SCHEMA)
@@ -279,8 +305,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     is found where at least ``coverage`` of its windows line up in a document
     with consistent slots, also with words added or left out between them; ``covered`` is that share, ``changed`` whether a slot
     has another value, and ``first_word`` the best place. One row per document
-    and item. Null and empty texts, and items too short for a window, match
-    nothing; rows of a repeated ``doc_id`` count as one document.
+    and item. Items without a window must be there word for word. Null and empty
+    texts match nothing; rows of a repeated ``doc_id`` count as one document.
     """
     items = template_windows(benchmark.select(F.col("item_id").alias("doc_id"), F.xxhash64("text").alias("row"), "text"))
     items = materialize(items.dropDuplicates(["doc_id", "row", "place", "hash"]), "benchmark-windows")
@@ -288,12 +314,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     # At most one number per bit of the table comes to the driver.
     bits = items.select(F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit")).distinct().toPandas()["bit"]
     filled[bits.to_numpy(dtype=np.int64)] = True
-    found = template_windows(docs.select("doc_id", F.xxhash64("text").alias("row"), "text"), filled)
+    lengths = sorted(r["length"] for r in items.where(F.col("length") != WINDOW).select("length").distinct().collect())
+    found = template_windows(docs.select("doc_id", F.xxhash64("text").alias("row"), "text"), filled, lengths)
     known = items.select(
         F.col("doc_id").alias("item_id"),
         F.col("row").alias("item_row"),
         F.col("place").alias("item_place"),
         F.col("n_windows").alias("item_windows"),
+        F.col("length"),
         "hash",
         F.col("slots").alias("item_slots"),
         F.col("plain").alias("item_plain"),
@@ -304,7 +332,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
     pairs = F.zip_with("item_slots", found_slots, lambda a, b: F.struct(value(a).alias("item"), value(b).alias("doc")))
     matches = (
         found.drop("n_windows", "plain")
-        .join(known, "hash")
+        .join(known, ["hash", "length"])
         .groupBy("doc_id", "row", "item_id", "item_row", "item_windows")
         .agg(F.collect_set(F.struct("place", "item_place", pairs.alias("pairs"))).alias("matches"))
         .where(F.size(F.array_distinct("matches.item_place")) / F.col("item_windows") >= coverage)

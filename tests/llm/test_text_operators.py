@@ -184,3 +184,16 @@ def test_leaks_in_other_case(spark):
     rows = [(1, item.lower()), (2, item.upper()), (3, "Yes, " + item), (4, item.lower().replace(" met ", " left ").replace("near", "by").replace("and", "or"))]
     found = decontamination.find_leaks(docs(spark, rows), spark.createDataFrame([(1, item)], "item_id bigint, text string"))
     assert {(r["doc_id"], r["covered"], r["changed"]) for r in found.collect()} == {(i, 1.0, False) for i in (1, 2, 3)}
+
+
+def test_leaks_of_items_without_a_window(spark):
+    items = [(1, "What is 347 + 589 - 112?"), (2, "Name three primes"), (3, "12 13 14 15 16 17 18"), (4, "..."), (5, None)]
+    rows = [
+        *ODD,
+        (10, "Asked: what is 347 + 589 - 112? Then: name three primes. Name three primes!"),
+        (11, "What is 347 + 589 - 113? Name three large primes"),
+        (12, "11 12 13 14 15 16 17 18 19"),
+        (13, "12 13 14 15 16 17 19"),
+    ]
+    found = decontamination.find_leaks(docs(spark, rows), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {tuple(r) for r in found.collect()} == {(10, 1, 1.0, False, 1), (10, 2, 1.0, False, 7), (12, 3, 1.0, False, 1)}
