@@ -2,7 +2,9 @@
 
 Two things are looked for. Phrases are exact: the places where their words
 stand one after another. Notices are found by similarity: every line of a text
-whose set of words holds at least ``CONTAINMENT`` of a template's words.
+whose set of words holds at least ``CONTAINMENT`` of a template's words, and, as
+long notices are mostly wrapped, every run of words about as long as the template
+that does so, wherever its lines end.
 
 The second is an exact set-similarity join. Template words are ordered by how
 rare they are in the whole corpus. A line that holds enough of a template must
@@ -71,12 +73,18 @@ class Template:
     number: int
     label: str
     words: tuple[str, ...]
+    length: int
 
     @property
     def needed(self) -> int:
         """Words that a line must share."""
         return math.ceil(CONTAINMENT * len(self.words) - 1e-9)
 
+    @property
+    def run(self) -> int:
+        """Length of a run of words that may hold the notice with a few words added."""
+        return int(self.length / CONTAINMENT + 1e-9)
+
     @property
     def prefix(self) -> tuple[str, ...]:
         """Of these a line must hold at least one, or it lacks too many."""
@@ -88,8 +96,8 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), _GAP), "")
 
 
-def _notice_words(notice: str) -> set[str]:
-    return {w.lower() for w in "".join(c if c.isalnum() else " " for c in notice).split()}
+def _notice_words(notice: str) -> list[str]:
+    return [w.lower() for w in "".join(c if c.isalnum() else " " for c in notice).split()]
 
 
 def order_templates(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> list[Template]:
@@ -109,19 +117,28 @@ def order_templates(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
     )
     frequency = {r["word"]: r["count"] for r in counts}
     return [
-        Template(i, label, tuple(sorted(_notice_words(text), key=lambda w: (frequency.get(w, 0), w))))
+        Template(
+            i,
+            label,
+            tuple(sorted(set(_notice_words(text)), key=lambda w: (frequency.get(w, 0), w))),
+            len(_notice_words(text)),
+        )
         for i, (label, text) in enumerate(notices)
     ]
 
 
+def _any_rare(templates: list[Template]) -> str:
+    """A pattern for the words of which every notice holds at least one."""
+    return f"(?i)(?<!{_WORD})(?:{'|'.join(sorted({w for t in templates for w in t.prefix}))})(?!{_WORD})"
+
+
 def notice_lines(docs: DataFrame, templates: list[Template]) -> DataFrame:
     """``key, label, containment`` of each line of ``key, text`` rows that holds a notice.
 
     A line that holds several templates gets the one with the most shared words.
     """
     spark = docs.sparkSession
-    rare = sorted({w for t in templates for w in t.prefix})
-    any_rare = f"(?i)(?<!{_WORD})(?:{'|'.join(rare)})(?!{_WORD})"
+    any_rare = _any_rare(templates)
     index = spark.createDataFrame(
         [(w, at, t.number, t.label, list(t.words), t.needed) for t in templates for at, w in enumerate(t.prefix)],
         "word string, at int, template int, label string, template_words array<string>, needed int",
@@ -150,6 +167,52 @@ def notice_lines(docs: DataFrame, templates: list[Template]) -> DataFrame:
     )
 
 
+def notice_runs(docs: DataFrame, templates: list[Template]) -> DataFrame:
+    """``key, label, containment`` of each run of words of ``key, text`` rows that holds a notice, over line ends.
+
+    Only runs around one of a template's rarest words are compared.
+    """
+    rare = sorted({w for t in templates for w in t.prefix})
+    reach = max(t.run for t in templates)
+    index = docs.sparkSession.createDataFrame(
+        [(w, t.label, list(t.words), t.needed, t.run) for t in templates for w in t.prefix],
+        "word string, label string, template_words array<string>, needed int, run int",
+    )
+
+    def around(words: Column) -> Column:
+        """Each rare word with as many words before and after it as a run may hold."""
+        place = lambda word, i: F.when(
+            word.isin(rare),
+            F.struct(
+                word.alias("word"),
+                F.least(i, F.lit(reach - 1)).alias("before"),
+                F.slice(words, F.greatest(i - reach + 2, F.lit(1)), F.least(i, F.lit(reach - 1)) + reach).alias("words"),
+            ),
+        )
+        return F.array_compact(F.transform(words, place))
+
+    # The words are bound to a lambda variable, so they are split once and not once for each rare word.
+    found = F.flatten(F.transform(F.array(words_of(F.col("text"))), around))
+    near = (
+        docs.where(F.col("text").rlike(_any_rare(templates)) & F.col("text").contains("\n"))
+        .select("key", F.explode(found).alias("at"))
+        .select("key", "at.*")
+        .join(F.broadcast(index), "word")
+        .withColumn("first", F.greatest(F.col("before") - F.col("run") + 1, F.lit(0)))
+        .withColumn("words", F.slice("words", F.col("first") + 1, F.col("before") - F.col("first") + F.col("run")))
+        .where(F.size(F.array_intersect("words", "template_words")) >= F.col("needed"))
+    )
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - F.col("run"), F.lit(0)))
+    shared = F.array_max(
+        F.transform(starts, lambda i: F.size(F.array_intersect(F.slice("words", i + 1, F.col("run")), "template_words")))
+    )
+    return (
+        near.withColumn("shared", shared)
+        .where(F.col("shared") >= F.col("needed"))
+        .select("key", "label", (F.col("shared") / F.size("template_words")).alias("containment"))
+    )
+
+
 def _places(words: Column, phrase: str) -> Column:
     """Numbers of the words at which the phrase starts."""
     parts = F.array(*[F.lit(w) for w in phrase.split()])
@@ -170,11 +233,10 @@ def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     else 0. Null texts count as empty.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    lines = notice_lines(
-        texts.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"), "text"),
-        order_templates(texts, notices),
-    )
-    found = lines.groupBy("key").agg(
+    keyed = texts.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"), "text")
+    templates = order_templates(texts, notices)
+    held = notice_lines(keyed, templates).unionByName(notice_runs(keyed, templates))
+    found = held.groupBy("key").agg(
         F.collect_set("label").alias("notice_labels"), F.max("containment").alias("containment")
     ).select(F.col("key.doc_id").alias("of_id"), F.col("key.hash").alias("of_hash"), "notice_labels", "containment")
     any_phrase = "|".join(_GAP.join(p.split()) for p in PHRASES)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -197,3 +198,16 @@ def test_leaks_of_items_without_a_window(spark):
     ]
     found = decontamination.find_leaks(docs(spark, rows), spark.createDataFrame(items, "item_id bigint, text string"))
     assert {tuple(r) for r in found.collect()} == {(10, 1, 1.0, False, 1), (10, 2, 1.0, False, 7), (12, 3, 1.0, False, 1)}
+
+
+def test_wrapped_licenses(spark):
+    long = [(label, text) for label, text in license_scan.NOTICES if len(text) > 100]
+    rows = [(i, "Some code\n\n" + textwrap.fill(text, 72, initial_indent=" * ", subsequent_indent=" * ") + "\n\nint x;") for i, (_, text) in enumerate(long)]
+    rows += [
+        (10, "licensed under\nCC BY-NC\n4.0"),
+        (11, "\n".join(f"{word} and some other words" for word in long[0][1].split())),
+        (12, "\n".join(text for _, text in long)),
+    ]
+    found = {r["doc_id"]: (r["labels"], r["score"]) for r in license_scan.scan_licenses(docs(spark, rows)).collect()}
+    assert len(long) == 3
+    assert found == {i: (label, 1.0) for i, (label, _) in enumerate(long)} | {10: ("cc-by-nc", 1.0), 11: ("", 0.0), 12: ("bsd,gpl-3,mit", 1.0)}
