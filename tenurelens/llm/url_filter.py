@@ -6,9 +6,9 @@ the accepted and one from the rejected urls. A url that no rule fits is judged
 by the difference of its two log-likelihoods per character, against a threshold
 calibrated on examples that the models didn't see.
 
-All steps are DataFrame operations. A model is an array of fixed size, indexed
-by the hash of a character sequence, so scoring needs neither a join nor a
-shuffle and the model never grows with the input.
+All steps are DataFrame operations. The models are a table with every character
+sequence of the examples, so they grow with the input. Each different sequence of
+the urls is looked up in it once, however many urls hold it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from tenurelens.session import materialize, table_path
 
 ALLOW, BLOCK = "allow", "block"
 ORDER = 5
-SLOTS = 1 << 17
 SMOOTHING = 10.0
 ALPHABET = 256
 SCORE_BINS = 400
@@ -128,42 +127,35 @@ def sequence_ratios(examples: DataFrame, order: int = ORDER, smoothing: float =
     return every.select("sequence", "n", F.log(F.col("p_good") / F.col("p_bad")).alias("ratio"))
 
 
-def _slot(sequence: Column, slots: int) -> Column:
-    return F.pmod(F.xxhash64(sequence), F.lit(slots)).cast("int")
+def longest_known(wanted: DataFrame, ratios: DataFrame, order: int = ORDER) -> DataFrame:
+    """``sequence, ratio`` of rows ``sequence``: the ratio of its longest ending that the models know.
 
-
-def model_array(ratios: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """One row with the ratios in an array of ``slots`` entries, by the sequences' hash.
-
-    An entry without a sequence is null. Of sequences with the same hash the
-    most frequent one stays.
+    Sequences of which not even the last character is known are left out.
     """
-    filled = ratios.groupBy(_slot(F.col("sequence"), slots).alias("slot")).agg(
-        F.max_by("ratio", F.struct("n", "sequence")).alias("ratio")
+    endings = F.transform(F.sequence(F.lit(1), F.lit(order)), lambda size: F.substring("sequence", -size, size))
+    return (
+        wanted.select("sequence", F.explode(endings).alias("ending"))
+        .join(ratios.select(F.col("sequence").alias("ending"), "ratio"), "ending")
+        .groupBy("sequence")
+        .agg(F.max_by("ratio", F.length("ending")).alias("ratio"))
     )
-    table = ratios.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot")).join(filled, "slot", "left")
-    return table.agg(F.array_sort(F.collect_list(F.struct("slot", "ratio")))["ratio"].alias("ratios"))
 
 
-def mean_ratio(urls: DataFrame, model: DataFrame, order: int = ORDER, slots: int = SLOTS) -> DataFrame:
-    """Add ``likelihood``, the mean log-likelihood ratio per character, to rows with ``url``.
+def mean_ratio(urls: DataFrame, ratios: DataFrame, order: int = ORDER) -> DataFrame:
+    """``url, likelihood`` of every different url: the mean log-likelihood ratio per character.
 
-    Every character is judged after the longest context the models know.
+    Every character is judged after the longest context the models know. A null
+    url counts as empty.
     """
-
-    def ratio(sequence: Column) -> Column:
-        known = [
-            F.get(F.col("_ratios"), _slot(F.right(sequence, F.lit(size)), slots)) for size in range(order, 0, -1)
-        ]
-        return F.coalesce(*known, F.lit(0.0))
-
-    total = F.aggregate(F.col("_sequences"), F.lit(0.0), lambda sum_, sequence: sum_ + ratio(sequence))
-    return (
-        urls.withColumn("_ratios", model.scalar())
-        .withColumn("_sequences", sequences(F.coalesce("url", F.lit("")), order))
-        .withColumn("likelihood", total / F.size("_sequences"))
-        .drop("_ratios", "_sequences")
+    # Stored, so that a task run again meets the same numbers.
+    different = urls.select(F.coalesce("url", F.lit("")).alias("url")).distinct()
+    numbered = materialize(different.withColumn("number", F.monotonically_increasing_id()), "urls")
+    parts = numbered.select("number", F.explode(sequences(F.col("url"), order)).alias("sequence"))
+    known = materialize(longest_known(parts.select("sequence").distinct(), ratios, order), "url-ratios")
+    means = (
+        parts.join(known, "sequence", "left").groupBy("number").agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("likelihood"))
     )
+    return numbered.join(means, "number").select("url", "likelihood")
 
 
 def calibrated_threshold(scored: DataFrame) -> float:
@@ -208,12 +200,12 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> Da
     rows = rows.withColumns({"rule": place, "known": verdict})
     examples = rows.where("known is not null").select("url", (F.col("known") == ALLOW).alias("accepted"))
     held_out = F.crc32("url") % 5 == 0
-    model = materialize(model_array(sequence_ratios(examples.where(~held_out))), "url-model")
-    threshold = calibrated_threshold(mean_ratio(examples.where(held_out), model))
+    ratios = materialize(sequence_ratios(examples.where(~held_out)), "url-model")
+    likelihoods = materialize(mean_ratio(rows, ratios), "url-likelihoods")
+    threshold = calibrated_threshold(examples.where(held_out).join(likelihoods, "url"))
     judged = F.when((F.length("url") > 0) & (F.col("likelihood") >= threshold), ALLOW).otherwise(BLOCK)
-    return mean_ratio(rows, model).select(
-        "page_id", "host", "path", "rule", F.coalesce("known", judged).alias("verdict"), "likelihood"
-    )
+    scored = rows.join(likelihoods.withColumnRenamed("url", "scored"), F.coalesce("url", F.lit("")) == F.col("scored"), "left")
+    return scored.select("page_id", "host", "path", "rule", F.coalesce("known", judged).alias("verdict"), "likelihood")
 
 
 def url_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,3 +108,16 @@ def test_urls_are_judged_by_rule_then_by_model(spark):
     right = sum((found[i]["verdict"] == "allow") == (i % 2 == 1) for i, _ in unruled)
     assert right >= 90
     assert url_filter.filter_urls(pages.limit(0)).count() == 0
+
+
+def test_every_sequence_keeps_its_ratio_and_unseen_ones_back_off(spark):
+    ratios = spark.range(100_000).select(F.format_string("%05d", "id").alias("sequence"), F.col("id").cast("double").alias("ratio"))
+    shorter = spark.createDataFrame([("x", -1.0), ("yx", -2.0)], "sequence string, ratio double")
+    ratios = ratios.unionByName(shorter)
+    wanted = ratios.where("ratio >= 0").select("sequence")
+    found = url_filter.longest_known(wanted, ratios).where("cast(sequence as double) = ratio")
+    assert found.count() == 100_000
+    unseen = spark.createDataFrame([("aaayx",), ("aaaax",), ("aaaaa",)], "sequence string")
+    assert {tuple(r) for r in url_filter.longest_known(unseen, ratios).collect()} == {("aaayx", -2.0), ("aaaax", -1.0)}
+    urls = spark.createDataFrame([("yx",), ("yx",), (None,)], "url string")
+    assert {tuple(r) for r in url_filter.mean_ratio(urls, ratios).collect()} == {("yx", -2.0 / 3), ("", 0.0)}
