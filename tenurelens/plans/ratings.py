@@ -149,6 +149,12 @@ def forecast_all_departments_job(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def forecast_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the forecasts by how many years ahead they look, over all series and cutoff years."""
+    stats = rt.department_stats(rt.person_year_ratings(_reviews(spark, tables_dir)))
+    return fc.backtest(fc.cumulative_rating(stats))
+
+
 def campus_comparison_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The physics campus comparison: band, rank and department-wide extents."""
     forecasts = department_forecast(
@@ -287,6 +293,18 @@ FROM ({HOLDOUT_ERROR_SQL}) JOIN ({_FIT_SQL}) USING (campus, dept)
 
 DEPARTMENT_FORECAST_SQL = f"SELECT * FROM ({FORECAST_ALL_DEPARTMENTS_SQL}) WHERE dept = 'physics'"
 
+FORECAST_BACKTEST_SQL = f"""
+WITH s AS (SELECT campus, dept, year, cumulative_rating AS y FROM ({CUMULATIVE_RATING_SQL})),
+fits AS (
+  SELECT c.campus, c.dept, c.year AS cutoff, regr_slope(t.y, t.year) AS slope, regr_intercept(t.y, t.year) AS intercept
+  FROM s c JOIN s t ON t.campus = c.campus AND t.dept = c.dept AND t.year <= c.year
+  GROUP BY ALL HAVING count(*) >= 2),
+missed AS (
+  SELECT s.year - f.cutoff AS horizon, s.y - f.intercept - f.slope * s.year AS e
+  FROM fits f JOIN s ON s.campus = f.campus AND s.dept = f.dept AND s.year > f.cutoff)
+SELECT horizon, count(*) AS n_forecasts, avg(e * e) AS mse, avg(abs(e)) AS mae FROM missed GROUP BY horizon
+"""
+
 CAMPUS_COMPARISON_REPORT_SQL = f"""
 SELECT campus, dept, forecast, mse, forecast + mse AS upper,
        CAST(rank() OVER (PARTITION BY dept ORDER BY forecast DESC) AS INTEGER) AS rank,

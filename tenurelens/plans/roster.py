@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenurelens.functions.text import try_double, try_int
 from tenurelens.operators import roster as ro
 from tenurelens.session import new_output_dir
-from tenurelens.sources import schemas, sinks
+from tenurelens.sources import schemas, sinks, text_lines
 from tenurelens.sources.tables import read_table
 
 PAYROLL_COLUMNS = [f.name for f in schemas.PAYROLL.fields]
@@ -38,6 +39,30 @@ def payroll_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_payroll(_payroll(spark, tables_dir), target, quarantine)
 
 
+def load_payroll_files(spark: SparkSession, paths: str | list[str], target: str, quarantine: str) -> DataFrame:
+    """Load payroll text files, one line per payroll row below a header line.
+
+    Fields are bound by position. Lines with too many or too few of them, and lines
+    that break the table's limits, go to ``quarantine`` with their raw text and the
+    reason; the others replace the payroll table at ``target``. Repeated lines are
+    kept, empty fields are null, and a field that should be a number but isn't is null
+    too. Returns the lines of both tables, with ``reason`` null for accepted ones.
+    """
+    lines = text_lines.read_lines(spark, paths)
+    n_fields = text_lines.field_count(F.col("line"))
+    wanted = len(PAYROLL_COLUMNS)
+    shape = F.when(n_fields > wanted, "too_many_fields").when(n_fields < wanted, "too_few_fields")
+    fields = F.when(shape.isNull(), text_lines.split_fields(F.col("line"), PAYROLL_COLUMNS))
+    typed = {"int": try_int, "double": try_double, "string": lambda c: c}
+    columns = [typed[f.dataType.simpleString()](F.col("fields")[f.name]).alias(f.name) for f in schemas.PAYROLL.fields]
+    rows = lines.select("file", "line", shape.alias("shape"), fields.alias("fields")).select("file", "line", "shape", *columns)
+    rows = rows.withColumn("reason", F.coalesce("shape", sinks.reject_reason(ro.payroll_checks()))).drop("shape")
+    sinks.replace_table(rows.where("reason is null").select(*PAYROLL_COLUMNS), target)
+    sinks.replace_table(rows.where("reason is not null"), quarantine)
+    accepted = spark.read.schema(schemas.PAYROLL).parquet(target).withColumn("reason", F.lit(None).cast("string"))
+    return accepted.unionByName(spark.read.schema(rows.schema).parquet(quarantine).drop("file", "line"))
+
+
 def payroll_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payroll lines the load refuses, each with the first rule it breaks."""
     payroll = _payroll(spark, tables_dir)

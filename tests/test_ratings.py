@@ -22,6 +22,7 @@ CASES = [
     (jobs.campus_comparison_report_job, jobs.CAMPUS_COMPARISON_REPORT_SQL),
     (jobs.pack_series_job, jobs.PACK_SERIES_SQL),
     (jobs.series_snapshot_build_job, jobs.SERIES_SNAPSHOT_BUILD_SQL),
+    (jobs.forecast_backtest_job, jobs.FORECAST_BACKTEST_SQL),
     (jobs.unpack_series_job, jobs.UNPACK_SERIES_SQL),
     (jobs.store_ratings_once_job, jobs.STORE_RATINGS_ONCE_SQL),
     (jobs.append_valid_reviews_job, jobs.APPEND_VALID_REVIEWS_SQL),
