@@ -40,6 +40,12 @@ def normalize_keys(df: DataFrame, campuses: Sequence[str] = KNOWN_CAMPUSES) -> D
     )
 
 
+def check_campus(campus: str | None, campuses: Sequence[str] = KNOWN_CAMPUSES) -> None:
+    """Refuse a campus, in any spelling, that isn't a known one; None is no campus at all."""
+    if campus is not None and campus.lower().replace(" ", "_") not in campuses:
+        raise ValueError(f"unknown campus {campus!r}; known are {', '.join(campuses)}")
+
+
 def filter_department(df: DataFrame, dept: str | None) -> DataFrame:
     """Rows of one department, compared lower-cased; ``None`` keeps every department.
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurelens.operators import articles as ar
-from tenurelens.operators import fetch_log as fl
 from tenurelens.operators import pages
 from tenurelens.operators import publications as pb
 from tenurelens.session import materialize, new_output_dir
 from tenurelens.sources import schemas, sinks
 from tenurelens.sources.tables import read_table
+from tenurelens.sources.versions import VersionedTable
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,56 +111,60 @@ def publication_checks() -> list:
     ]
 
 
-def build_publication_history(
-    review_rows: DataFrame,
-    result_pages: DataFrame,
-    target: str,
-    fetch_log: DataFrame | None = None,
-) -> dict[str, DataFrame]:
-    """Yearly publications of every rated person not yet stored in ``target``.
-
-    Authors already present in ``target`` are skipped, so a stopped load
-    restarts where it was. Searches reporting more than 10,000 results are
-    left out, and only the first twenty hits of a search count. New rows are
-    appended (the table is created if absent); refused rows come back with a
-    reason. With a fetch log, the runs halted by two empty searches in a row
-    are returned as well.
+def stored_publications(table: VersionedTable) -> DataFrame:
+    """All accepted yearly rows of a publications table, with the number of the load that stored them."""
+    return table.read(schemas.PUBLICATION_ROWS, "rows").where("reason is null").drop("reason")
+
+
+def build_publication_history(review_rows: DataFrame, result_pages: DataFrame, target: str) -> VersionedTable:
+    """Store yearly publications of every rated person without rows in the table at ``target``.
+
+    People already stored are skipped, so a stopped load goes on where it was. Searches
+    reporting more than 10,000 results are left out, and only the first twenty hits of a
+    search count. A load's rows, those refused with a ``reason``, and the report on every
+    person it looked at become visible in one step at its end.
+
+    The returned table holds this load last: ``rows`` and ``report`` in its last folder.
     """
     spark = review_rows.sparkSession
-    authors = pb.distinct_authors(review_rows)
-    if sinks.table_exists(spark, target):
-        authors = authors.join(spark.read.parquet(target).select(*pb.AUTHOR_KEYS).distinct(), pb.AUTHOR_KEYS, "left_anti")
+    table = VersionedTable(spark, target)
+    stored = stored_publications(table).select(*pb.AUTHOR_KEYS).distinct()
+    authors = pb.distinct_authors(review_rows).join(stored, pb.AUTHOR_KEYS, "left_anti")
+    authors = materialize(authors, "authors")
     parsed = materialize(pages.parse_result_pages(result_pages.select("query_id", "html")))
-    articles = ar.top_results(
-        ar.drop_ambiguous_authors(ar.parse_result_articles(parsed), ar.result_totals(parsed))
-    ).select("query_id", "year", "num_citations")
+    articles, totals = ar.parse_result_articles(parsed), ar.result_totals(parsed)
+    counted = ar.top_results(ar.drop_ambiguous_authors(articles, totals)).select("query_id", "year", "num_citations")
     searches = result_pages.select("query_id", "name", "dept")
-    hits = authors.join(searches, ["name", "dept"]).join(articles, "query_id")
-    yearly = pb.yearly_publications(hits, pb.AUTHOR_KEYS).select(
-        "year", "campus", "name", "dept", "n_pub", "n_citations"
+    hits = authors.join(searches, ["name", "dept"]).join(counted, "query_id")
+    yearly = pb.yearly_publications(hits, pb.AUTHOR_KEYS).withColumns(
+        {"reason": sinks.reject_reason(publication_checks()), "load": F.lit(table.next_version)}
     )
-    staging = new_output_dir(spark, "publications-batch")
-    sinks.replace_table(yearly, staging)
-    batch = spark.read.parquet(staging)
-    rejected = sinks.append_valid_rows(batch, target, publication_checks())
-    keys = ["year", "campus", "name", "dept"]
-    appended = batch.join(rejected.select(*keys), keys, "left_anti")
-    out = {"appended": appended, "rejected": rejected}
-    if fetch_log is not None:
-        out["halted_runs"] = fl.halted_runs(fl.flag_empty_streaks(fetch_log))
-    return out
 
+    def write(folder: str) -> None:
+        yearly.select(*schemas.PUBLICATION_ROWS.fieldNames()).write.parquet(f"{folder}/rows")
+        rows = spark.read.schema(schemas.PUBLICATION_ROWS).parquet(f"{folder}/rows")
+        outcomes = pb.load_outcomes(authors, searches, articles.select("query_id"), totals, rows)
+        pb.with_blocked(outcomes).select(*schemas.LOAD_REPORT.fieldNames()).write.parquet(f"{folder}/report")
 
-def publication_history_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append yearly publication counts of not-yet-loaded authors and return this run's rows."""
-    target = new_output_dir(spark, "yearly-publications")
-    result = build_publication_history(
+    return table.commit(write)
+
+
+def _publication_load(spark: SparkSession, tables_dir: str) -> VersionedTable:
+    return build_publication_history(
         read_table(spark, tables_dir, "review_rows", ["name", "campus", "dept"]),
         read_table(spark, tables_dir, "result_pages"),
-        target,
-        fetch_log=read_table(spark, tables_dir, "fetch_log"),
+        new_output_dir(spark, "yearly-publications"),
     )
-    return result["appended"]
+
+
+def publication_history_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load yearly publication counts of all rated people into a new table and return its rows."""
+    return stored_publications(_publication_load(spark, tables_dir)).drop("load")
+
+
+def publication_load_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a load of all rated people did with each of them, and from whom on it counts as blocked."""
+    return _publication_load(spark, tables_dir).read(schemas.LOAD_REPORT, "report")
 
 
 # --- reference SQL -------------------------------------------------------

@@ -51,11 +51,17 @@ def department_forecast(
     review_rows: DataFrame,
     dept: str | None,
     cutoff: int = DEFAULT_CUTOFF,
-    year: int = DEFAULT_TARGET,
+    year: int | None = None,
     today: _dt.date | None = None,
+    campus: str | None = None,
 ) -> DataFrame:
-    """Forecast the cumulative rating of ``dept`` (every department for None) at ``year``."""
-    fc.check_target_year(year, today)
+    """Forecast the cumulative rating of ``dept`` (every department for None) at ``year``.
+
+    ``year`` must be later than ``today``'s year (the clock's by default) and is the year
+    after it if not given. ``campus`` only has to be a known one: all campuses are compared.
+    """
+    rt.check_campus(campus)
+    year = fc.target_year(year, today)
     return fc.forecast(department_series(review_rows, dept, cutoff), year)
 
 
@@ -142,6 +148,13 @@ def department_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def department_forecast_dated_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Physics forecast at every campus for the year after mid-2017, whatever the clock says."""
+    return department_forecast(
+        _reviews(spark, tables_dir), "physics", DEFAULT_CUTOFF, today=_dt.date(2017, 6, 30), campus="San Aldo"
+    )
+
+
 def forecast_all_departments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every department's forecast at every campus in one pass."""
     return department_forecast(
@@ -171,9 +184,14 @@ def _snapshot_build(review_rows: DataFrame):
     return build
 
 
-def series_snapshot_build_job(spark: SparkSession, tables_dir: str, refresh: bool = False) -> DataFrame:
-    """Build the packed series snapshot (partitioned by department) and read it back."""
-    target = new_output_dir(spark, "series-snapshot")
+def series_snapshot_build_job(
+    spark: SparkSession, tables_dir: str, refresh: bool = False, target: str | None = None
+) -> DataFrame:
+    """The packed series snapshot (partitioned by department) stored at ``target``, a new folder by default.
+
+    A stored snapshot is read as it is unless a refresh is asked for.
+    """
+    target = target or new_output_dir(spark, "series-snapshot")
     return sinks.series_snapshot(spark, target, _snapshot_build(_reviews(spark, tables_dir)), refresh=refresh)
 
 
@@ -293,6 +311,11 @@ FROM ({HOLDOUT_ERROR_SQL}) JOIN ({_FIT_SQL}) USING (campus, dept)
 
 DEPARTMENT_FORECAST_SQL = f"SELECT * FROM ({FORECAST_ALL_DEPARTMENTS_SQL}) WHERE dept = 'physics'"
 
+DEPARTMENT_FORECAST_DATED_SQL = f"""
+SELECT campus, dept, CAST(2018 AS INTEGER) AS year, intercept + slope * 2018 AS forecast, mse
+FROM ({HOLDOUT_ERROR_SQL}) JOIN ({_FIT_SQL}) USING (campus, dept) WHERE dept = 'physics'
+"""
+
 FORECAST_BACKTEST_SQL = f"""
 WITH s AS (SELECT campus, dept, year, cumulative_rating AS y FROM ({CUMULATIVE_RATING_SQL})),
 fits AS (

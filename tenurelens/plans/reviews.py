@@ -147,22 +147,21 @@ def rating_pipeline(
     year: int | None = None,
     cutoff: int = 2012,
     today=None,
+    campus: str | None = None,
 ) -> DataFrame:
     """Payroll and stored pages to a forecast per campus for one department (all for None).
 
     Chains the rating history (names, profile match, reviews, yearly means)
     into department statistics, the running sum, the train/holdout split,
     the eligibility check, the trend and the forecast. ``year`` defaults to
-    the year after ``today`` and must be later than it.
+    the year after ``today`` and must be later than it. ``campus`` only has to be a
+    known one: all campuses are compared.
     """
-    import datetime as dt
-
     from tenurelens.operators import forecasting as fc
     from tenurelens.operators import ratings as rt
 
-    today = today or dt.date.today()
-    target = year if year is not None else today.year + 1
-    fc.check_target_year(target, today)
+    rt.check_campus(campus)
+    target = fc.target_year(year, today)
     yearly, _ = build_rating_history(payroll, search_pages, profile_pages, review_pages, how="mean")
     yearly = rt.filter_department(yearly, dept)
     stats = rt.department_stats(yearly)

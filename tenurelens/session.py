@@ -12,7 +12,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import SparkSession, Window
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -105,6 +106,20 @@ def materialize(df, label: str = "stage"):
     return spark.read.parquet(path)
 
 
+def number_rows(df, order, name: str):
+    """Store the rows and number them 1, 2, ... in the given order, without gathering them in one task.
+
+    A distributed sort leaves the order over its partitions; only the row count of each
+    partition is put together.
+    """
+    within = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    rows = materialize(df.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_within": within}), "numbered")
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = rows.groupBy("_part").agg(F.count("*").alias("_n")).select("_part", F.coalesce(before, F.lit(0)).alias("_first"))
+    numbered = rows.join(F.broadcast(parts), "_part").withColumn(name, F.col("_first") + F.col("_within") + 1)
+    return numbered.drop("_part", "_within", "_first")
+
+
 def spread(df):
     """Give a costly per-row pass at least one task per core.
 

@@ -139,6 +139,31 @@ FETCH_LOG = T.StructType(
     ]
 )
 
+# What a publication load stores: yearly rows, refused ones with a reason, and a line on each person.
+PUBLICATION_ROWS = T.StructType(
+    [
+        T.StructField("year", T.IntegerType()),
+        T.StructField("campus", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("dept", T.StringType()),
+        T.StructField("n_pub", T.LongType()),
+        T.StructField("n_citations", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("load", T.IntegerType()),
+    ]
+)
+
+LOAD_REPORT = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("campus", T.StringType()),
+        T.StructField("dept", T.StringType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("blocked", T.BooleanType()),
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "payroll": PAYROLL,
     "search_pages": SEARCH_PAGES,

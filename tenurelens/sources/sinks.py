@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tenurelens.sources.versions import VersionedTable
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -90,27 +91,18 @@ def series_snapshot(
     build: Callable[[], DataFrame],
     refresh: bool = False,
     partition_by: str = "dept",
-    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Read the stored snapshot, building and storing it when missing or on refresh.
 
-    The snapshot is partitioned by ``partition_by`` so a one-department read
-    prunes to that department's folder. ``schema`` (the built columns) lets
-    an empty snapshot, which has no partition folders, be read back.
+    A refresh makes a new version and switches to it in one step: readers of the old one
+    go on undisturbed, and a refresh that stops half-way changes nothing. The snapshot is
+    partitioned by ``partition_by``, so reading one department opens only its folder.
     """
-    if refresh or not table_exists(spark, path):
-        built = build()
-        schema = built.schema
-        replace_table(built, path, partition_by=[partition_by])
-    if schema is None:
-        stored = spark.read.parquet(path)
-        columns = [c for c in stored.columns if c != partition_by]
-        columns.insert(1, partition_by)
-        return stored.select(*columns)
-    fields = [f for f in schema.fields if f.name != partition_by]
-    fields += [f for f in schema.fields if f.name == partition_by]
-    stored = spark.read.schema(T.StructType(fields)).parquet(path)
-    return stored.select(*[f.name for f in schema.fields])
+    table = VersionedTable(spark, path)
+    built = build()
+    if refresh or not table.version:
+        table = table.commit(lambda folder: replace_table(built, folder, partition_by=[partition_by]), replace=True)
+    return table.read(built.schema)
 
 
 def export_csv(
