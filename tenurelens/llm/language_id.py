@@ -62,7 +62,8 @@ class Sequences:
         symbols = self.symbol[points]
         symbols[symbols == 0] = 1
         keep = np.ones(len(symbols), dtype=bool)
-        keep[1:] = (symbols[1:] != 1) | (symbols[:-1] != 1)
+        # Every text keeps the break before its first letter, whatever text comes before it.
+        keep[1:] = (symbols[1:] != 1) | (symbols[:-1] != 1) | (owner[1:] != owner[:-1])
         symbols, owner = symbols[keep].astype(np.int64), owner[keep]
         if len(symbols) < 3:
             return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
