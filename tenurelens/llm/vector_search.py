@@ -26,14 +26,15 @@ from tenurelens.session import materialize, table_path
 NEIGHBOURS = 20
 QUERY_STEP = 20
 LISTS = 256
-PROBED = 0.6
-FEWEST_LISTS = 16
+#: Share of the true neighbours among sampled vectors that must lie in the lists a query scans.
+COVERED = 0.98
+TRIAL_QUERIES = 512
 SAMPLE_ROWS = 20_000
 CELL_ROWS = 16_384
 QUERY_ROWS = 4_096
 COLUMN_BLOCKS = 4
 #: Standard errors that a partial distance may lie above the reach before a candidate is abandoned.
-CONFIDENCE = 2.1
+CONFIDENCE = 3.0
 RESULT_SCHEMA = "query_id bigint, vec_id bigint, score double"
 
 _PROBE_ROWS = 512
@@ -41,28 +42,59 @@ _PROBE_ROWS = 512
 
 @dataclass
 class Index:
-    """A random rotation and list centroids; its size depends on the vectors' length only."""
+    """A random rotation, list centroids and how many lists a query scans; its size depends on the vectors' length only."""
 
     rotation: np.ndarray
     centroids: np.ndarray
+    probed: int = 1
 
     def lists(self, rotated: np.ndarray) -> np.ndarray:
         return (rotated @ self.centroids.T).argmax(axis=1)
 
-    def probes(self, rotated: np.ndarray, share: float) -> np.ndarray:
+    def probes(self, rotated: np.ndarray) -> np.ndarray:
         """For each query and list, whether the query scans it."""
         near = rotated @ self.centroids.T
-        n = min(near.shape[1], max(FEWEST_LISTS, math.ceil(share * near.shape[1])))
-        return near >= np.partition(near, -n, axis=1)[:, [-n]]
+        return near >= np.partition(near, -self.probed, axis=1)[:, [-self.probed]]
+
+    def needed(self, rotated: np.ndarray, k: int, covered: float) -> int:
+        """How many lists hold the share ``covered`` of the ``k`` nearest of these vectors, for some of them as queries."""
+        queries = rotated[:TRIAL_QUERIES]
+        scores = queries @ rotated.T
+        np.fill_diagonal(scores, -np.inf)
+        k = min(k, len(rotated) - 1)
+        if k < 1:
+            return 1
+        nearest = np.argpartition(scores, -k, axis=1)[:, -k:]
+        order = np.argsort(np.argsort(-(queries @ self.centroids.T), axis=1), axis=1)
+        places = np.take_along_axis(order, self.lists(rotated)[nearest], axis=1)
+        return int(np.quantile(places, covered, method="higher")) + 1
+
+
+def fit_index(
+    vectors: DataFrame,
+    dimension: int,
+    lists: int = LISTS,
+    sample: int = SAMPLE_ROWS,
+    seed: int = 7,
+    k: int = NEIGHBOURS,
+    covered: float = COVERED,
+) -> Index:
+    """Fit centroids on at most ``sample`` vectors, chosen by a hash of their id.
+
+    The same vectors show how many lists a query must scan to find its neighbours.
+    """
+    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toPandas()
+    return fit_points(np.stack(rows["vector"].to_numpy()), dimension, lists, seed, k, covered)
 
 
-def fit_index(vectors: DataFrame, dimension: int, lists: int = LISTS, sample: int = SAMPLE_ROWS, seed: int = 7) -> Index:
-    """Fit centroids on at most ``sample`` vectors, chosen by a hash of their id."""
-    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("vector").toPandas()
+def fit_points(
+    vectors: np.ndarray, dimension: int, lists: int = LISTS, seed: int = 7, k: int = NEIGHBOURS, covered: float = COVERED
+) -> Index:
+    """The index of some vectors."""
     random = np.random.default_rng(seed)
     rotation = np.linalg.qr(random.normal(size=(dimension, dimension)))[0].astype(np.float32)
-    points = np.stack(rows["vector"].to_numpy()).astype(np.float32) @ rotation
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rotated = vectors.astype(np.float32) @ rotation
+    points = rotated / np.linalg.norm(rotated, axis=1, keepdims=True)
     centroids = points[random.choice(len(points), min(lists, max(1, len(points) // 64)), replace=False)]
     for _ in range(8):
         nearest = (points @ centroids.T).argmax(axis=1)
@@ -70,15 +102,17 @@ def fit_index(vectors: DataFrame, dimension: int, lists: int = LISTS, sample: in
         np.add.at(sums, nearest, points)
         norms = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.where(norms > 1e-6, sums / np.maximum(norms, 1e-6), centroids)
-    return Index(rotation, centroids)
+    index = Index(rotation, centroids)
+    index.probed = index.needed(rotated, k, covered)
+    return index
 
 
-def scan(index: Index, vectors: pd.DataFrame, queries: pd.DataFrame, k: int, share: float) -> pd.DataFrame:
+def scan(index: Index, vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` nearest of the given vectors for each query, among the lists it probes."""
     exact, asked = (np.stack(t["vector"].to_numpy()).astype(np.float64) for t in (vectors, queries))
     ids, query_ids = vectors["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
     x, q = exact.astype(np.float32) @ index.rotation, asked.astype(np.float32) @ index.rotation
-    probed, lists = index.probes(q, share), index.lists(x)
+    probed, lists = index.probes(q), index.lists(x)
     x_norm, q_norm = (x**2).sum(axis=1), (q**2).sum(axis=1)
     # The k-th best of some vectors is a reach that the k nearest of all can't fall short of.
     # One more is taken, as the query may be among them.
@@ -141,7 +175,7 @@ def usable_vectors(rows: DataFrame, vector: str = "embedding") -> DataFrame:
 
 
 def nearest_neighbours(
-    rows: DataFrame, is_query: Column, k: int = NEIGHBOURS, share: float = PROBED, vector: str = "embedding"
+    rows: DataFrame, is_query: Column, k: int = NEIGHBOURS, covered: float = COVERED, vector: str = "embedding"
 ) -> DataFrame:
     """The ``k`` nearest other rows of every query row: ``query_id, rank, vec_id, score``.
 
@@ -155,7 +189,7 @@ def nearest_neighbours(
         return rows.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     vectors = materialize(vectors.where(F.size("vector") == common["length"]), "vectors")
     queries = vectors.where(is_query)
-    index = fit_index(vectors, common["length"])
+    index = fit_index(vectors, common["length"], k=k, covered=covered)
     cells, blocks = math.ceil(common["count"] / CELL_ROWS), math.ceil(max(queries.count(), 1) / QUERY_ROWS)
     part = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -165,7 +199,7 @@ def nearest_neighbours(
     def search(cell: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(cell) or not len(asked):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return scan(index, cell, asked, k, share)
+        return scan(index, cell, asked, k)
 
     found = left.groupBy("cell", "block").cogroup(right.groupBy("cell", "block")).applyInPandas(search, RESULT_SCHEMA)
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

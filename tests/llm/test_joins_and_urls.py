@@ -4,6 +4,8 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tenurelens.llm import near_copies, url_filter, vector_search
@@ -85,6 +87,22 @@ def test_neighbours_reach_the_recall_and_skip_odd_vectors(spark):
     assert vector_search.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("size", [500, 2000, 20_000])
+def test_a_sampled_index_reaches_the_recall_at_every_size(size):
+    """Vectors without any clusters, the hardest case for lists, on the searching function itself."""
+    vectors = np.random.default_rng(size).normal(size=(size, 32))
+    table = pd.DataFrame({"vec_id": np.arange(size), "vector": list(vectors)})
+    index = vector_search.fit_points(vectors[:5000], 32)
+    queries = table.iloc[:: size // 50]
+    found = vector_search.scan(index, table, queries, 20)
+    hits = 0
+    for query in queries["vec_id"]:
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20]) & set(found.loc[found["query_id"] == query, "vec_id"]))
+    assert hits >= 0.9 * 20 * len(queries)
+
+
 def test_urls_are_judged_by_rule_then_by_model(spark):
     rows = [
         (1, "https://www.Example.ORG/en/1?q", "www.example.org", "/en/1", "example.org/en/1", "block"),
