@@ -193,26 +193,54 @@ def write_token_store(docs: DataFrame, definition: str, folder: str, end_id: int
     )
 
 
+def _find(
+    function: PerfectHash, prints: np.ndarray, keys: np.ndarray, repeats: np.ndarray, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slot of each key, and whether the fingerprint there is the key's."""
+    hashes = key_hashes(keys, repeats, seed)
+    slots = function.slots(hashes)
+    return slots, (slots >= 0) & (prints[slots] == (hashes >> np.uint64(32)).astype(np.uint32))
+
+
+def _wanted_slots(
+    function: PerfectHash, prints: np.ndarray, wanted: frozenset[int], seed: int
+) -> tuple[list[int], np.ndarray]:
+    """Wanted keys that a shard holds, with their slots; no other key is looked at.
+
+    An id that repeats is asked for again, with the next number, until it isn't there.
+    Of keys that a shard doesn't hold, one in four billion passes for one it does.
+    """
+    keys, found, slots, repeat = np.array(sorted(wanted), dtype=np.int64), [], [], 0
+    while len(keys):
+        at, known = _find(function, prints, keys, np.full(len(keys), repeat), seed)
+        keys = keys[known]
+        found += keys.tolist()
+        slots.append(at[known])
+        repeat += 1
+    return found, np.concatenate([*slots, np.zeros(0, np.int64)]).astype(np.int64)
+
+
 def _documents(batches: Iterator[pa.RecordBatch], wanted: frozenset[int] | None) -> Iterator[pa.RecordBatch]:
-    """Look the shards' own keys, or the wanted ones among them, up in their index."""
+    """Look the shards' own keys, or only the wanted ones, up in their index."""
     for batch in batches:
         for shard in batch.to_pylist():
-            keys = np.array([_NO_ID if d is None else d for d in shard["doc_ids"]], dtype=np.int64)
-            hashes = key_hashes(keys, _repeats(keys), shard["seed"])
-            places = np.arange(len(keys)) if wanted is None else np.flatnonzero(np.isin(keys, list(wanted)))
-            hashes = hashes[places]
             function = PerfectHash([np.unpackbits(np.frombuffer(b, np.uint8)).astype(bool) for b in shard["levels"]])
-            slots = function.slots(hashes)
-            prints = np.frombuffer(shard["fingerprints"], "<u4")[slots]
-            if (slots < 0).any() or (prints != (hashes >> np.uint64(32)).astype(np.uint32)).any():
-                raise ValueError(f"damaged index in part {shard['part']}, shard {shard['shard']}")
+            prints = np.frombuffer(shard["fingerprints"], "<u4")
+            if wanted is None:
+                doc_ids = shard["doc_ids"]
+                keys = np.array([_NO_ID if d is None else d for d in doc_ids], dtype=np.int64)
+                slots, known = _find(function, prints, keys, _repeats(keys), shard["seed"])
+                if not known.all():
+                    raise ValueError(f"damaged index in part {shard['part']}, shard {shard['shard']}")
+            else:
+                doc_ids, slots = _wanted_slots(function, prints, wanted, shard["seed"])
             starts = np.frombuffer(shard["starts"], "<u8")[slots].astype(np.int64)
             ends = starts + np.frombuffer(shard["lengths"], "<u8")[slots].astype(np.int64)
             payload = np.frombuffer(shard["payload"], f"<u{shard['width']}").astype("<u4")
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([shard["part"]] * len(places), pa.int32()),
-                    pa.array([shard["doc_ids"][p] for p in places], pa.int64()),
+                    pa.array([shard["part"]] * len(doc_ids), pa.int32()),
+                    pa.array(doc_ids, pa.int64()),
                     pa.array(starts + shard["before"], pa.int64()),
                     pa.array([payload[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
                 ],

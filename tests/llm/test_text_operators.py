@@ -50,6 +50,17 @@ def test_languages_are_told_apart_and_odd_texts_are_undetermined(spark):
     assert {r["lang_pred"] for r in language_id.identify_languages(docs(spark, rows), {}).collect()} == {"und"}
 
 
+def test_a_text_has_the_same_language_alone_and_among_others(spark):
+    learned = [("en", "the cat and the dog"), ("de", "die katze und der hund")] * 3
+    prototypes = language_id.language_prototypes(spark.createDataFrame(learned, "lang string, text string"))
+    texts = ["a", "d", "--", "", None, "  u ", "the", "e", "7 x"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    together = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_languages(rows.coalesce(1), prototypes).collect()}
+    alone = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_languages(rows.repartition(9, "doc_id"), prototypes).collect()}
+    assert together == alone
+    assert [i for i, lang in sorted(together.items()) if lang == "und"] == [2, 3, 4]
+
+
 def test_quality_learns_repetition_and_scores_every_row(spark):
     draw = random.Random(1)
     words = ["river", "stone", "cloud", "winter", "garden", "letter", "window", "summer", "paper", "silver"]
