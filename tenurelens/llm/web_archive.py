@@ -20,6 +20,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from tenurelens.session import intermediates, materialize, new_output_dir, relea
 
 #: Copies of a repeated payload's row, so that pages of one payload join in as many tasks.
 SALTS = 16
+#: Bits of the table that tells which payloads can't be repeated ones.
+FILTER_BITS = 1 << 22
 LINE = "\r\n"
 MAGIC = b"WARC/1."
 #: Every record but a file's first follows a line end, which no header value can hold.
@@ -77,16 +80,23 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload.alias("payload"))
-    rows = rows.withColumns({"digest": sha1_base32(F.col("payload")), "bytes": F.octet_length("payload")})
+    rows = rows.withColumns(
+        {"digest": sha1_base32(F.col("payload")), "mark": F.xxhash64("payload"), "bytes": F.octet_length("payload")}
+    )
+    before = intermediates()
     repeated = (
         rows.where(F.col("bytes") >= least_bytes)
         .groupBy("digest")
-        .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
+        .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"), F.min("mark").alias("mark"))
         .where("n > 1 and first_id is not null")
-        .select("digest", "first_id", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+        .select("digest", "first_id", "mark")
     )
+    repeated = materialize(repeated, "repeated-payloads")
+    perhaps = _perhaps_among(repeated)
+    copies = repeated.select("digest", "first_id", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     salt = F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int")
-    rows = rows.withColumn("salt", salt).join(repeated, ["digest", "salt"], "left")
+    joined = rows.where(perhaps).withColumn("salt", salt).join(copies, ["digest", "salt"], "left").drop("salt")
+    rows = rows.where(~perhaps).withColumn("first_id", F.lit(None).cast("bigint")).unionByName(joined)
     revisit = F.col("first_id").isNotNull() & ~F.col("first_id").eqNullSafe(F.col("page_id"))
     name = lambda c: F.concat(F.lit(PAGE_URN), F.coalesce(F.col(c).cast("string"), F.lit("")))
     in_brackets = lambda c: F.concat(F.lit("<"), name(c), F.lit(">"))
@@ -115,6 +125,22 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
         content,
     )
     rows.select(record.alias("value")).write.option("lineSep", LINE * 2).text(folder)
+    release(pages.sparkSession, intermediates() - before)
+
+
+def _perhaps_among(repeated: DataFrame) -> Column:
+    """False only for a payload whose ``mark`` isn't in ``repeated``.
+
+    A bit table of fixed size tells which payloads need no join, so that they aren't
+    shuffled. Where it fills up, more payloads are joined; the result is the same.
+    """
+    slot = F.pmod("mark", F.lit(FILTER_BITS))
+    filled = repeated.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(dtype=np.int64)
+    bits = np.zeros(FILTER_BITS, dtype=np.uint8)
+    bits[filled] = 1
+    table = F.lit(bytearray(np.packbits(bits, bitorder="little").tobytes()))
+    byte = F.conv(F.hex(F.substring(table, (slot / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return F.getbit(byte, (slot % 8).cast("int")) == 1
 
 
 def _encode_controls(url: Column) -> Column:
