@@ -36,7 +36,9 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 ENCODED_SCHEMA = "doc_id bigint, ids array<int>, decoded string"
 
 _FIRST_REACH = 64
-_MEMO_WORDS = 400_000
+#: Bytes that an encoder's memory of words may take, and those of a word beside its text and ids.
+_MEMO_BYTES = 96 << 20
+_WORD_BYTES = 180
 _CHUNK_CHARS = 2_000_000
 _PROBES = ("one two", "it's 42\nof  them", " xé !? y ")
 
@@ -81,6 +83,7 @@ class TextEncoder:
         self.tokenizer = load_tokenizer(definition)
         self.piece_chars = max(piece_chars, 2)
         self.words: dict[str, bytes] = {}
+        self.held = 0
         # No cut may hide an added token, which is matched as a whole.
         self.margin = max([1, *(len(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())])
         self.by_word = all(
@@ -102,8 +105,9 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts in one array, and the number of ids of each text."""
-        if len(self.words) > _MEMO_WORDS:
+        if self.held + _WORD_BYTES * len(self.words) > _MEMO_BYTES:
             self.words.clear()
+            self.held = 0
         parts: list[bytes] = []
         waiting: dict[int, list[str]] = {}
         new: set[str] = set()
@@ -121,7 +125,9 @@ class TextEncoder:
                     parts.append(b"")
                 else:
                     parts.append(b"".join(known))
-        self._learn(new)
+        if new:
+            self._learn(new)
+            self.held += sum(len(word) + len(self.words[word]) for word in new)
         for at, words in waiting.items():
             parts[at] = b"".join(map(self.words.__getitem__, words))
         lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4
@@ -230,10 +236,13 @@ def text_chunks(batch: pa.RecordBatch, chars: int = _CHUNK_CHARS) -> Iterator[tu
         start = end
 
 
-def encode_documents(docs: DataFrame, definition: str, piece_chars: int = PIECE_CHARS) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, definition: str, piece_chars: int = PIECE_CHARS, decode: bool = True
+) -> DataFrame:
     """``doc_id, ids, decoded`` of every document, one row per input row.
 
-    ``decoded`` is the tokenizer's own decoding of the ids, special tokens kept.
+    ``decoded`` is the tokenizer's own decoding of the ids, special tokens kept; null
+    without ``decode``.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,12 +251,15 @@ def encode_documents(docs: DataFrame, definition: str, piece_chars: int = PIECE_
             for keys, texts in text_chunks(batch):
                 ids, lengths = encoder.encode(texts)
                 ends = np.concatenate([[0], np.cumsum(lengths)])
-                rows = [ids[a:b].tolist() for a, b in zip(ends, ends[1:])]
+                decoded = pa.nulls(len(keys), pa.string())
+                if decode:
+                    rows = [ids[a:b].tolist() for a, b in zip(ends, ends[1:])]
+                    decoded = pa.array(encoder.tokenizer.decode_batch(rows, skip_special_tokens=False), pa.string())
                 yield pa.RecordBatch.from_arrays(
                     [
                         keys,
                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
-                        pa.array(encoder.tokenizer.decode_batch(rows, skip_special_tokens=False), pa.string()),
+                        decoded,
                     ],
                     names=["doc_id", "ids", "decoded"],
                 )
