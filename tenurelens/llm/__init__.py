@@ -13,6 +13,9 @@ that apply it to stored tables:
 * ``vector_search``    - nearest neighbours of embedding vectors
 * ``decontamination``  - benchmark passages, also with changed slots
 * ``license_scan``     - license phrases and license texts
+* ``conversation_trie`` - shared beginnings of conversations
+* ``whitening``        - uncorrelated components of vectors
+* ``web_archive``      - pages in WARC archives
 
 Nothing outside this package imports it.
 """
