@@ -3,8 +3,10 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold. Candidates come from PartEnum signatures. Sets are dealt into bands
 of similar size; linked sets of neighbouring bands differ in at most k elements.
-The domain is split into k + 1 partitions, so at least one partition of such a
-pair holds the same elements, and its hash is a signature that both share.
+The domain is split into more than k / 2 partitions, so at least one partition
+of such a pair differs in one element or none. Each partition is split again
+into three parts, and every subset of two parts is a signature: the subset
+without the differing element is the same in both sets.
 
 1. Equal sets become one class. Only a class's smallest document goes on.
 2. Documents that share a signature link to the signature's first document
@@ -37,6 +39,8 @@ SIMILAR = (90, 100)
 SHINGLE = 3
 SKETCH_LONGS = 16
 FILTER_BITS = 1 << 22
+#: Parts of a partition; a signature covers all but one of them.
+PARTS = 3
 
 _CHUNK_BYTES = 4_000_000
 _IS_WORD = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -99,6 +103,28 @@ def _sums(keys: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return low.astype(np.uint64) + (high.astype(np.uint64) << np.uint64(32))
 
 
+def _enumerated(
+    values: np.ndarray, owner: np.ndarray, differing: np.ndarray, salt: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of sets whose partners differ in at most ``differing`` elements, and the set each belongs to.
+
+    Only sets with the same ``salt`` can share one. Sets whose partners are equal have none.
+    """
+    partitions = np.where(differing > 0, differing // 2 + 1, 0)
+    base = np.concatenate([[0], np.cumsum(partitions)])
+    inside = partitions[owner] > 0
+    sets = owner[inside]
+    mixed = scramble(values[inside] + np.uint64(77))
+    parts = PARTS * partitions[sets]
+    keys = PARTS * base[sets] + (mixed % parts.astype(np.uint64)).astype(np.int64)
+    total = _sums(keys, scramble(mixed + np.uint64(5)), PARTS * int(base[-1])).reshape(-1, PARTS)
+    # Each subset leaves one part out.
+    subset = (total.sum(axis=1, keepdims=True) - total).ravel()
+    which = np.repeat(np.arange(len(partitions)), PARTS * partitions)
+    place = np.arange(len(subset)) - PARTS * base[which]
+    return scramble(subset ^ scramble(salt[which] + place.astype(np.uint64))), which
+
+
 def signatures(values: np.ndarray, owner: np.ndarray, n: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of all sets and the set each belongs to.
 
@@ -107,25 +133,13 @@ def signatures(values: np.ndarray, owner: np.ndarray, n: np.ndarray, bands: Band
     """
     ends = bands.ends(int(n.max(initial=0)))
     band = np.searchsorted(ends, n)
-    found, of = [], []
-    for step in (0, 1):
-        number = band + step
-        parts = np.where(n > 0, bands.differing(ends[np.minimum(number, len(ends) - 1)]) + 1, 0)
-        parts[parts == 1] = 0  # linked sets of this band are equal
-        base = np.concatenate([[0], np.cumsum(parts)])
-        inside = parts[owner] > 0
-        sets = owner[inside]
-        mixed = scramble(values[inside] + np.uint64(77))
-        keys = base[sets] + (mixed % np.maximum(parts[sets], 1).astype(np.uint64)).astype(np.int64)
-        total = _sums(keys, scramble(mixed + np.uint64(5)), int(base[-1]))
-        which = np.repeat(np.arange(len(n)), parts)
-        place = np.arange(int(base[-1])) - base[which]
-        salt = scramble((number[which] * 1_000_003).astype(np.uint64) + (place.astype(np.uint64) << np.uint64(24)))
-        found.append(scramble(total ^ salt))
-        of.append(which)
-    which = np.concatenate(of)
+    made = []
+    for number in (band, band + 1):
+        differing = np.where(n > 0, bands.differing(ends[np.minimum(number, len(ends) - 1)]), 0)
+        made.append(_enumerated(values, owner, differing, scramble(number.astype(np.uint64))))
+    found, which = (np.concatenate(part) for part in zip(*made))
     order = np.argsort(which, kind="stable")
-    return np.concatenate(found)[order], which[order]
+    return found[order], which[order]
 
 
 def _sketches(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -272,12 +286,12 @@ def _can_link(bands: Bands) -> Column:
 def _enough(common: Column, sizes: Column, bands: Bands) -> Column:
     """Whether large sets have enough signatures in common.
 
-    Elements fall into partitions by their hash. If two sets differ in at most k
-    elements, about 37 % or more of over k partitions hold none of those. From
-    k = 100 on, less than a tenth is as unlikely as two equal 64-bit hashes.
+    Elements fall into parts by their hash. Two sets that differ in at most k
+    elements share about 0.4 k signatures. From k = 200 on, less than a
+    twentieth of k is as unlikely as two equal 64-bit hashes.
     """
     k = sizes * (bands.whole - bands.share) / (bands.whole + bands.share)
-    return (k < 100) | (common * 10 >= k)
+    return (k < 200) | (common * 20 >= k)
 
 
 def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: tuple[int, int] = SIMILAR) -> DataFrame:
@@ -290,12 +304,16 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: tuple[int, int
     """
     bands = Bands(*similar)
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    sets = materialize(document_sets(docs, shingle, bands), "shingle-signatures")
+    before = intermediates()
+    described = materialize(document_sets(docs, shingle, bands), "shingle-signatures")
+    stored = intermediates() - before
     # One document for each distinct set; the others of its class follow it.
-    chosen = sets.where("n > 0 and doc_id is not null").groupBy("n", "low", "high").agg(
+    chosen = described.where("n > 0 and doc_id is not null").groupBy("n", "low", "high").agg(
         F.min("doc_id").alias("first_id"), F.min_by(F.struct("sketch", "signatures"), "doc_id").alias("kept")
     )
     chosen = materialize(chosen.select("n", "low", "high", "first_id", "kept.*"), "distinct-sets")
+    sets = materialize(described.select("doc_id", "n", "low", "high"), "set-keys")
+    release(docs.sparkSession, stored)
     one = chosen.select(F.col("first_id").alias("doc_id"), "n", *[F.col("sketch")[i].alias(s) for i, s in enumerate(_SKETCH)])
     by_signature = Window.partitionBy("signature")
     shared = (

@@ -54,6 +54,20 @@ def test_near_copies_match_all_pairs(spark):
         assert all(found[i]["n_shingles"] == len(shingles(t, size)) for i, t in rows)
 
 
+@pytest.mark.parametrize("share", [80, 90])
+def test_sets_at_the_threshold_share_a_signature(share):
+    random_ids, bands = np.random.default_rng(1), near_copies.Bands(share, 100)
+    for common in [*range(4, 60), 200, 900]:
+        extra = common * (100 - share) // share
+        for left in range(0, extra + 1, max(1, extra // 8)):
+            ids = random_ids.integers(0, 2**63, common + extra, dtype=np.uint64)
+            one, two = np.sort(ids[: common + left]), np.sort(np.delete(ids, np.s_[common : common + left]))
+            sizes = np.array([len(one), len(two)])
+            with np.errstate(over="ignore"):
+                found, of = near_copies.signatures(np.concatenate([one, two]), np.repeat([0, 1], sizes), sizes, bands)
+            assert extra == 0 or len(np.intersect1d(found[of == 0], found[of == 1]))
+
+
 def test_near_copies_without_links_or_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "x y z"), (2, "e f g h")], "doc_id bigint, text string")
     assert sorted(tuple(r) for r in near_copies.near_copies(docs).collect() if r["doc_id"]) == [(1, 2, 1), (1, 2, 1), (2, 2, 2)]
