@@ -46,13 +46,15 @@ def cohorts(
     counts: DataFrame,
     thresholds: Sequence[int] = COHORT_THRESHOLDS,
     sides: Sequence[str] = ("over", "under"),
+    keep: Sequence[str] = PERSON,
 ) -> DataFrame:
     """Every (threshold, side) cohort from one counting pass.
 
     ``over`` holds people with more rows than the threshold, ``under`` those
     with fewer; exactly the threshold is in neither. The thresholds are a
     literal array exploded next to each count, so each person row yields at
-    most ``len(thresholds)`` rows without a join.
+    most ``len(thresholds)`` rows without a join. ``keep`` names the columns
+    that describe a row beside its ``occurrences``.
     """
     exploded = counts.withColumn("threshold", F.explode(F.array(*[F.lit(int(t)) for t in thresholds])))
     side = (
@@ -62,7 +64,7 @@ def cohorts(
     return (
         exploded.withColumn("side", side)
         .filter(F.col("side").isin(list(sides)))
-        .select(F.col("threshold").cast("int"), "side", *PERSON, "occurrences")
+        .select(F.col("threshold").cast("int"), "side", *keep, "occurrences")
     )
 
 

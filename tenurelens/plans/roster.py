@@ -203,6 +203,16 @@ FROM (SELECT n.* FROM ({NORMALIZE_NAMES_SQL}) n
 WHERE name IS NOT NULL
 """
 
+NAMED_LINES_SQL = f"""
+SELECT {_cap(_FIRST)} || ' ' || {_cap(_LAST)} AS name, campus, year, gross
+FROM (SELECT upper(regexp_replace(last_name, '\\s+$', '')) AS last_name,
+             upper(regexp_replace(first_name, '\\s+$', '')) AS first_name,
+             replace(lower(upper(regexp_replace(campus, '\\s+$', ''))), ' ', '_') AS campus, year, gross
+      FROM payroll)
+WHERE year IS NOT NULL AND length({_STRIP.format(c='first_name')}) > 0 AND length({_LAST}) > 0
+  AND NOT regexp_matches(last_name, '\\*\\*|--') AND NOT regexp_matches(first_name, '\\*\\*|--')
+"""
+
 PAYROLL_QUARANTINE_SQL = """
 SELECT *, CASE
     WHEN year IS NULL THEN 'year_null'

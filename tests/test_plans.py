@@ -4,9 +4,9 @@ import inspect
 
 import pytest
 
-from tenurelens.plans import articles, fetch_log, pay, ratings, reviews, roster, search
+from tenurelens.plans import articles, faculty, fetch_log, pay, ratings, reviews, roster, search
 
-MODULES = [articles, fetch_log, pay, ratings, reviews, roster, search]
+MODULES = [articles, faculty, fetch_log, pay, ratings, reviews, roster, search]
 JOBS = [
     fn
     for module in MODULES
@@ -19,7 +19,7 @@ HTML_JOBS = {
     "namesake_profiles_job", "rating_requests_job", "rating_history_build_job", "rating_history_first_job",
     "extract_articles_job", "article_metrics_job", "extract_result_totals_job", "parse_result_articles_job",
     "normalize_urls_job", "drop_ambiguous_authors_job", "publication_history_build_job",
-    "rating_pipeline_forecast_job",
+    "rating_pipeline_forecast_job", "inactive_researchers_job",
 }
 
 
