@@ -6,14 +6,14 @@ block a hypothesis test extrapolates the partial distances: candidates that are
 beyond the query's reach with high confidence are abandoned, the others go on
 to the next block. What is left is scored exactly on the original vectors.
 
-Every task gets a random part of all vectors and a block of the queries, so a
-list that holds a large share of the vectors is spread like any other, and no
-task holds more than ``CELL_ROWS`` vectors and ``QUERY_ROWS`` queries on average.
+A query is sent only to the lists it scans. A list that holds many vectors, or is
+scanned by many queries, is dealt over several tasks at random, so that no task
+holds more than about ``CELL_ROWS`` vectors and ``QUERY_ROWS`` queries.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +38,7 @@ CONFIDENCE = 3.0
 RESULT_SCHEMA = "query_id bigint, vec_id bigint, score double"
 
 _PROBE_ROWS = 512
+_SCAN_QUERIES = 256
 
 
 @dataclass
@@ -108,11 +109,10 @@ def fit_points(
 
 
 def scan(index: Index, vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` nearest of the given vectors for each query, among the lists it probes."""
+    """The ``k`` nearest of the given vectors for each query."""
     exact, asked = (np.stack(t["vector"].to_numpy()).astype(np.float64) for t in (vectors, queries))
     ids, query_ids = vectors["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
     x, q = exact.astype(np.float32) @ index.rotation, asked.astype(np.float32) @ index.rotation
-    probed, lists = index.probes(q), index.lists(x)
     x_norm, q_norm = (x**2).sum(axis=1), (q**2).sum(axis=1)
     # The k-th best of some vectors is a reach that the k nearest of all can't fall short of.
     # One more is taken, as the query may be among them.
@@ -122,13 +122,11 @@ def scan(index: Index, vectors: pd.DataFrame, queries: pd.DataFrame, k: int) ->
     reach[~np.isfinite(reach)] = -np.inf
     dimension = x.shape[1]
     bounds = np.unique(np.linspace(0, dimension, COLUMN_BLOCKS + 1).astype(int))
-    found: list[tuple[np.ndarray, np.ndarray]] = []
-    for number in np.unique(lists):
-        members, askers = np.flatnonzero(lists == number), np.flatnonzero(probed[:, number])
-        if not len(askers):
-            continue
+    best: list[pd.DataFrame] = []
+    for first in range(0, len(q), _SCAN_QUERIES):
+        askers, members = np.arange(first, min(first + _SCAN_QUERIES, len(q))), np.arange(len(x))
         # Squared distance at which the inner product equals the reach.
-        limit = q_norm[askers, None] + x_norm[members] - 2 * reach[askers, None]
+        limit = q_norm[askers, None] + x_norm - 2 * reach[askers, None]
         partial, open_pairs = np.zeros(limit.shape, np.float32), np.ones(limit.shape, bool)
         for start, end in zip(bounds, bounds[1:]):
             a, b = q[askers, start:end], x[members, start:end]
@@ -136,26 +134,33 @@ def scan(index: Index, vectors: pd.DataFrame, queries: pd.DataFrame, k: int) ->
             slack = 1.0 if end == dimension else (1 + CONFIDENCE / end**0.5) ** 2
             open_pairs &= partial * (dimension / end) <= limit * slack + 1e-4
             left = open_pairs.any(axis=0)
-            if not left.all():
-                members, partial, open_pairs, limit = members[left], partial[:, left], open_pairs[:, left], limit[:, left]
-            if not len(members):
-                break
+            members, partial, open_pairs, limit = members[left], partial[:, left], open_pairs[:, left], limit[:, left]
         at, member = np.nonzero(open_pairs)
-        found.append((askers[at], members[member]))
-    if not found:
-        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-    asker, member = (np.concatenate(part) for part in zip(*found))
-    other = query_ids[asker] != ids[member]
-    asker, member = asker[other], member[other]
-    scores = np.concatenate(
-        [np.einsum("ij,ij->i", asked[asker[i : i + 65536]], exact[member[i : i + 65536]]) for i in range(0, len(asker), 65536)]
-        or [np.zeros(0)]
-    )
-    order = np.lexsort((ids[member], -scores, asker))
-    asker, member, scores = asker[order], member[order], scores[order]
-    rank = np.arange(len(asker)) - np.searchsorted(asker, asker)
-    best = rank < k
-    return pd.DataFrame({"query_id": query_ids[asker[best]], "vec_id": ids[member[best]], "score": scores[best]})
+        asker, member = askers[at], members[member]
+        other = query_ids[asker] != ids[member]
+        asker, member = asker[other], member[other]
+        parts = [slice(i, i + 65536) for i in range(0, len(asker), 65536)]
+        scores = np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", asked[asker[p]], exact[member[p]]) for p in parts)])
+        order = np.lexsort((ids[member], -scores, asker))
+        asker, member, scores = asker[order], member[order], scores[order]
+        near = np.arange(len(asker)) - np.searchsorted(asker, asker) < k
+        best.append(pd.DataFrame({"query_id": query_ids[asker[near]], "vec_id": ids[member[near]], "score": scores[near]}))
+    return pd.concat(best)
+
+
+def place(index: Index, vectors: DataFrame, is_query: Column) -> DataFrame:
+    """``vec_id, vector, list, probes``: each vector's list, and the lists it scans if it is a query."""
+
+    def lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                rotated = np.stack(rows["vector"].to_numpy()).astype(np.float32) @ index.rotation
+                asks = rows.pop("asks").to_numpy(dtype=bool)
+                probes = index.probes(rotated) & asks[:, None]
+                yield rows.assign(list=index.lists(rotated), probes=[np.flatnonzero(p) for p in probes])
+
+    asking = vectors.select("vec_id", "vector", F.coalesce(is_query, F.lit(False)).alias("asks"))
+    return asking.mapInPandas(lists, "vec_id bigint, vector array<double>, list int, probes array<int>")
 
 
 def usable_vectors(rows: DataFrame, vector: str = "embedding") -> DataFrame:
@@ -188,20 +193,26 @@ def nearest_neighbours(
     if common is None:
         return rows.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     vectors = materialize(vectors.where(F.size("vector") == common["length"]), "vectors")
-    queries = vectors.where(is_query)
     index = fit_index(vectors, common["length"], k=k, covered=covered)
-    cells, blocks = math.ceil(common["count"] / CELL_ROWS), math.ceil(max(queries.count(), 1) / QUERY_ROWS)
-    part = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = vectors.select("vec_id", "vector", part(cells, 1).alias("cell"), every(blocks).alias("block"))
-    right = queries.select("vec_id", "vector", part(blocks, 2).alias("block"), every(cells).alias("cell"))
+    placed = materialize(place(index, vectors, is_query), "placed-vectors")
+    # New column identities, as both sides of the search come from one table.
+    renewed = [F.col(c).alias(c) for c in ("vec_id", "vector")]
+    askers = placed.select(*renewed, F.explode("probes").alias("list"))
+    # One row for each list: over how many tasks its vectors and its queries are dealt.
+    tasks = lambda rows, most, name: rows.groupBy("list").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
+    dealt = F.broadcast(tasks(placed, CELL_ROWS, "cells").join(tasks(askers, QUERY_ROWS, "blocks"), "list"))
+    part = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    key = ["list", "cell", "block"]
+    left = placed.join(dealt, "list").select("vec_id", "vector", "list", part("cells", 1).alias("cell"), every("blocks").alias("block"))
+    right = askers.join(dealt, "list").select("vec_id", "vector", "list", part("blocks", 2).alias("block"), every("cells").alias("cell"))
 
     def search(cell: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(cell) or not len(asked):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return scan(index, cell, asked, k)
 
-    found = left.groupBy("cell", "block").cogroup(right.groupBy("cell", "block")).applyInPandas(search, RESULT_SCHEMA)
+    found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(search, RESULT_SCHEMA)
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

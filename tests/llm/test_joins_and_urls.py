@@ -79,7 +79,7 @@ def test_components_follow_a_long_chain(spark):
     assert {tuple(r) for r in near_copies.components(chain).collect()} == {(i, 1) for i in range(1, 61)}
 
 
-def test_neighbours_reach_the_recall_and_skip_odd_vectors(spark):
+def test_neighbours_reach_the_recall_and_skip_odd_vectors(spark, monkeypatch):
     random_state = np.random.default_rng(4)
     vectors = random_state.normal(size=(3000, 24)) * random_state.uniform(0.5, 2, size=(3000, 1))
     vectors[50:400] = vectors[50]  # one frequent vector
@@ -96,6 +96,11 @@ def test_neighbours_reach_the_recall_and_skip_odd_vectors(spark):
         hits += len(set(best) & set(part["vec_id"]))
         assert np.allclose(part.sort_values("rank")["score"], np.sort(scores[part["vec_id"]])[::-1])
     assert hits >= 0.9 * 20 * 150
+    monkeypatch.setattr(vector_search, "CELL_ROWS", 40)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 7)
+    dealt = vector_search.nearest_neighbours(table, F.col("vec_id") % 20 == 0).toPandas()
+    order = ["query_id", "rank"]
+    assert dealt.sort_values(order)["vec_id"].tolist() == found.sort_values(order)["vec_id"].tolist()
     few = vector_search.nearest_neighbours(table.where("vec_id < 3"), F.col("vec_id") == 0).collect()
     assert sorted(r["vec_id"] for r in few) == [1, 2]
     assert vector_search.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
@@ -103,12 +108,15 @@ def test_neighbours_reach_the_recall_and_skip_odd_vectors(spark):
 
 @pytest.mark.parametrize("size", [500, 2000, 20_000])
 def test_a_sampled_index_reaches_the_recall_at_every_size(size):
-    """Vectors without any clusters, the hardest case for lists, on the searching function itself."""
+    """Vectors without any clusters, the hardest case for lists, on the index and the scan of each list."""
     vectors = np.random.default_rng(size).normal(size=(size, 32))
     table = pd.DataFrame({"vec_id": np.arange(size), "vector": list(vectors)})
     index = vector_search.fit_points(vectors[:5000], 32)
     queries = table.iloc[:: size // 50]
-    found = vector_search.scan(index, table, queries, 20)
+    rotated = vectors.astype(np.float32) @ index.rotation
+    lists, probes = index.lists(rotated), index.probes(rotated[:: size // 50])
+    scanned = [vector_search.scan(index, table[lists == n], queries[probes[:, n]], 20) for n in np.unique(lists) if probes[:, n].any()]
+    found = pd.concat(scanned).sort_values("score", ascending=False).groupby("query_id").head(20)
     hits = 0
     for query in queries["vec_id"]:
         scores = vectors @ vectors[query]
