@@ -309,21 +309,24 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: tuple[int, int
     stored = intermediates() - before
     # One document for each distinct set; the others of its class follow it.
     chosen = described.where("n > 0 and doc_id is not null").groupBy("n", "low", "high").agg(
-        F.min("doc_id").alias("first_id"), F.min_by(F.struct("sketch", "signatures"), "doc_id").alias("kept")
+        F.min("doc_id").alias("first_id"), F.min_by("sketch", "doc_id").alias("sketch")
     )
-    chosen = materialize(chosen.select("n", "low", "high", "first_id", "kept.*"), "distinct-sets")
+    chosen = materialize(chosen, "distinct-sets")
     sets = materialize(described.select("doc_id", "n", "low", "high"), "set-keys")
-    release(docs.sparkSession, stored)
+    keys = ["n", "low", "high", "doc_id"]
+    kept = described.join(chosen.withColumnRenamed("first_id", "doc_id").select(*keys), keys, "left_semi")
     one = chosen.select(F.col("first_id").alias("doc_id"), "n", *[F.col("sketch")[i].alias(s) for i, s in enumerate(_SKETCH)])
     by_signature = Window.partitionBy("signature")
     shared = (
-        chosen.select(F.explode("signatures").alias("signature"), F.col("first_id").alias("doc_id"))
+        kept.select(F.explode("signatures").alias("signature"), "doc_id")
         .withColumn("first", F.min("doc_id").over(by_signature))
         .withColumn("last", F.max("doc_id").over(by_signature))
         .where("first < last")
         .select("signature", "doc_id", "first")
+        .dropDuplicates(["signature", "doc_id"])
     )
     shared = materialize(shared, "shared-signatures")
+    release(docs.sparkSession, stored)
     stars = shared.where("doc_id != first").groupBy("doc_id", "first").agg(F.count("*").alias("common"))
     possible = (
         stars.join(one.alias("x"), F.col("x.doc_id") == stars["doc_id"])
