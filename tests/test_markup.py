@@ -1,5 +1,7 @@
 """Tree-building cases of the HTML walker (page snippets made up for the tests)."""
 
+import pyarrow as pa
+
 from tenurelens.functions import markup
 
 
@@ -80,3 +82,11 @@ def test_title_of_an_anchor_without_href_and_empty_excerpt():
     _, (first, second) = markup.result_fields(html)
     assert (first["title"], first["href"], first["linked"], first["excerpt"]) == ("Only this", None, False, "")
     assert (second["title"], second["linked"], second["excerpt"]) == (" Plain", False, None)
+
+
+def test_large_batches_are_walked_in_small_parts():
+    pages = pa.table({"page_id": range(950), "html": ['<a href="/x">ad</a>'] * 950}).combine_chunks().to_batches()
+    for walk in (markup.links_batches, markup.profile_batches):
+        parts = list(walk(pages))
+        assert [i for part in parts for i in part.column("page_id").to_pylist()] == list(range(950))
+        assert max(len(part) for part in parts) <= markup.PAGES_AT_ONCE
