@@ -248,3 +248,13 @@ def test_sequence_numbers_match_a_plain_sort_with_repeated_copies(spark):
     got = [(r.tid, r.seq, r.year, r.rating) for r in rv.sequence_reviews(df).collect()]
     assert len(got) == len(rows) == len(set(got))
     assert set(got) == expected
+
+
+def test_requests_are_not_compared_after_ids_are_made_distinct(spark):
+    people = spark.createDataFrame([("Ana B",), ("Ana B",)], "name string")
+    profiles = spark.createDataFrame([("7",), ("7",), (None,)], "tid string")
+    requests = rv.rating_requests(people, profiles)
+    assert requests.count() == requests.distinct().count() == 1 + 39
+    assert "url" not in "".join(
+        line for line in requests._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line
+    )
