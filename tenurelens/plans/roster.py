@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenurelens.functions.text import try_double, try_int
 from tenurelens.operators import roster as ro
-from tenurelens.session import new_output_dir
+from tenurelens.session import materialize, new_output_dir
 from tenurelens.sources import schemas, sinks, text_lines
 from tenurelens.sources.tables import read_table
 
@@ -57,6 +57,8 @@ def load_payroll_files(spark: SparkSession, paths: str | list[str], target: str,
     columns = [typed[f.dataType.simpleString()](F.col("fields")[f.name]).alias(f.name) for f in schemas.PAYROLL.fields]
     rows = lines.select("file", "line", shape.alias("shape"), fields.alias("fields")).select("file", "line", "shape", *columns)
     rows = rows.withColumn("reason", F.coalesce("shape", sinks.reject_reason(ro.payroll_checks()))).drop("shape")
+    # Stored before they are told apart: a filter would parse every line again.
+    rows = materialize(rows, "payroll-lines")
     sinks.replace_table(rows.where("reason is null").select(*PAYROLL_COLUMNS), target)
     sinks.replace_table(rows.where("reason is not null"), quarantine)
     accepted = spark.read.schema(schemas.PAYROLL).parquet(target).withColumn("reason", F.lit(None).cast("string"))

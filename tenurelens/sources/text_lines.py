@@ -123,7 +123,11 @@ def field_count(line: Column) -> Column:
 
 
 def split_fields(line: Column, names: Sequence[str]) -> Column:
-    """The fields of a line as a struct of texts, empty ones as null."""
+    """The fields of a line as a struct of texts, empty ones as null.
+
+    The parsed line is bound to a name, or it would be parsed anew for each field.
+    """
     options = {"quote": '"', "escape": '"', "multiLine": "true"}
     fields = F.from_csv(line, ", ".join(f"`{name}` string" for name in names), options)
-    return F.struct(*[F.nullif(fields[name], F.lit("")).alias(name) for name in names])
+    filled = lambda parsed: F.struct(*[F.nullif(parsed[name], F.lit("")).alias(name) for name in names])
+    return F.get(F.transform(F.array(fields), filled), 0)

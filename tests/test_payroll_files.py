@@ -53,3 +53,10 @@ def test_load_keeps_good_lines_and_sets_the_others_aside(spark, tmp_path):
     assert refused == {_line(f): reason for f, reason in zip(lines[2:], reasons)}
     again = roster.load_payroll_files(spark, str(tmp_path), target, quarantine)
     assert again.count() == len(lines)
+
+
+def test_a_line_is_parsed_once_for_all_its_fields(spark):
+    lines = spark.range(3).selectExpr("concat(id, ',,x') AS line")
+    fields = lines.select(text_lines.split_fields(lines["line"], ["a", "b", "c"]).alias("f")).select("f.*")
+    assert [tuple(r) for r in fields.collect()] == [("0", None, "x"), ("1", None, "x"), ("2", None, "x")]
+    assert fields._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
