@@ -7,7 +7,7 @@ but the last returns them with the columns they came with:
 2. ``quality``        - drops texts that the trained classifier rejects
 3. ``near_copies``    - keeps one document of each group of near copies
 4. ``decontaminate``  - drops documents that hold a benchmark passage
-5. ``encode``         - turns the texts into token ids
+5. ``encode``         - turns the texts into token ids, and these back into text
 
 Null and empty texts go in the first stage. Every row is judged by itself, also
 where ``doc_id`` repeats or is null.
@@ -99,10 +99,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of the remaining documents: ``doc_id, n_tokens, ids``."""
+    """Token ids of the remaining documents and the text they stand for: ``doc_id, n_tokens, ids, decoded``."""
     _bound_batches(spark)
-    encoded = bpe.encode_documents(docs, bpe.tokenizer_definition(), decode=False)
-    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids")
+    encoded = bpe.encode_documents(docs, bpe.tokenizer_definition())
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES: list[tuple[str, Stage]] = [

@@ -56,4 +56,4 @@ def test_every_stage_keeps_all_columns_and_encodes_what_is_left(spark, tmp_path)
     encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r["doc_id"] for r in encoded) == list(range(30))
     assert all(r["n_tokens"] == len(r["ids"]) > 0 for r in encoded)
-    assert corpus_pipeline.run(spark, str(tmp_path)).columns == ["doc_id", "n_tokens", "ids"]
+    assert corpus_pipeline.run(spark, str(tmp_path)).columns == ["doc_id", "n_tokens", "ids", "decoded"]
