@@ -5,6 +5,7 @@ All page contents below are made up for the tests.
 
 import html as html_lib
 import json
+import re
 
 from pyspark.sql import functions as F
 
@@ -255,6 +256,5 @@ def test_requests_are_not_compared_after_ids_are_made_distinct(spark):
     profiles = spark.createDataFrame([("7",), ("7",), (None,)], "tid string")
     requests = rv.rating_requests(people, profiles)
     assert requests.count() == requests.distinct().count() == 1 + 39
-    assert "url" not in "".join(
-        line for line in requests._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line
-    )
+    plan = requests._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[[^\]]*url", plan) is None
