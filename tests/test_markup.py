@@ -1,8 +1,11 @@
 """Tree-building cases of the HTML walker (page snippets made up for the tests)."""
 
+import gc
+
 import pyarrow as pa
 
 from tenurelens.functions import markup
+from tenurelens.operators import pages
 
 
 def test_new_link_and_list_item_close_an_open_link():
@@ -90,3 +93,26 @@ def test_large_batches_are_walked_in_small_parts():
         parts = list(walk(pages))
         assert [i for part in parts for i in part.column("page_id").to_pylist()] == list(range(950))
         assert max(len(part) for part in parts) <= markup.PAGES_AT_ONCE
+
+
+def test_a_page_is_freed_without_the_garbage_collector():
+    gc.collect()
+    gc.disable()
+    try:
+        markup.page_links('<ul><li><a href="/x">ad</a></li></ul>')
+        assert not [o for o in gc.get_objects() if isinstance(o, markup.Element)]
+    finally:
+        gc.enable()
+
+
+def test_stored_walks_hand_few_pages_at_a_time_to_python(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows], pa.int64())], names=["n"])
+
+    rows = pages.store_walked(spark.range(0, 950, 1, 2).mapInArrow(sizes, "n bigint")).collect()
+    assert sum(r.n for r in rows) == 950 and max(r.n for r in rows) <= markup.PAGES_AT_ONCE
+    assert spark.conf.get(key) == before
