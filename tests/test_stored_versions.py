@@ -95,3 +95,9 @@ def test_target_year_and_campus_are_checked(spark, sf0001):
     with pytest.raises(ValueError, match="atlantis"):
         ratings.department_forecast(reviews, "physics", today=today, campus="atlantis")
     ratings.department_forecast(reviews, "physics", year=2018, today=today, campus="SAN ALDO")
+
+
+def test_a_table_without_data_is_read_without_python(spark):
+    empty = VersionedTable(spark, new_output_dir(spark, "none")).read(schemas.PUBLICATION_ROWS)
+    assert empty.count() == 0 and [(f.name, f.dataType) for f in empty.schema] == [(f.name, f.dataType) for f in schemas.PUBLICATION_ROWS]
+    assert "ExistingRDD" not in empty._jdf.queryExecution().toString()
