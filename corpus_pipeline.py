@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenurelens.llm import bpe, decontamination, folds, language_id, near_copies, quality
-from tenurelens.session import intermediates, materialize, new_output_dir, release, table_path
+from tenurelens.session import intermediates, materialize, new_output_dir, release, table_path, write_once
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -124,7 +124,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         path = new_output_dir(spark, name)
-        result.write.parquet(path)
+        write_once(result, path)
         docs = spark.read.parquet(path)
         release(spark, intermediates() - before - {path})
     return docs

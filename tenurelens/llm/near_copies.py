@@ -16,6 +16,8 @@ without the differing element is the same in both sets.
    so that pairs which can't link are dropped inside the join, and large sets
    must share more than a stray signature.
 
+Signatures are compared in a few turns, so only some of them are held at a time.
+
 Every candidate is verified on the whole sets. Pairs within one component aren't
 looked at any more, so a group of copies never grows into all of its pairs,
 while no link between components is lost.
@@ -25,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +44,14 @@ SKETCH_LONGS = 16
 FILTER_BITS = 1 << 22
 #: Parts of a partition; a signature covers all but one of them.
 PARTS = 3
+#: Signatures take several times the room of the texts, so they are made and compared in as many turns.
+TURNS = 3
 
 _CHUNK_BYTES = 4_000_000
 _IS_WORD = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _SKETCH = [f"s{i}" for i in range(SKETCH_LONGS)]
-SET_SCHEMA = "doc_id bigint, n bigint, low bigint, high bigint, sketch array<bigint>, signatures array<bigint>"
+KEY_SCHEMA = "doc_id bigint, n bigint, low bigint, high bigint"
+SET_SCHEMA = f"{KEY_SCHEMA}, sketch array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -162,36 +168,51 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str]]]:
             start, size = i + 1, 0
 
 
-def document_sets(docs: DataFrame, shingle: int, bands: Bands) -> DataFrame:
-    """Size, hash, sketch and signatures of every document's shingle set."""
+def _keyed_sets(
+    batches: Iterator[pa.RecordBatch], shingle: int
+) -> Iterator[tuple[dict[str, pa.Array], np.ndarray, np.ndarray, np.ndarray]]:
+    """Some texts at a time: id, size and hash of each set, all elements, the set each belongs to, and the sizes."""
+    for batch in batches:
+        for doc_ids, texts in _chunks(batch):
+            values, owner = shingle_sets(texts, shingle)
+            n = np.bincount(owner, minlength=len(texts))
+            low, high = (_sums(owner, scramble(values + np.uint64(s)), len(texts)).view(np.int64) for s in (1, 2))
+            yield {"doc_id": doc_ids, "n": pa.array(n, pa.int64()), "low": pa.array(low), "high": pa.array(high)}, values, owner, n
+
+
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
+
+
+def document_sets(docs: DataFrame, shingle: int) -> DataFrame:
+    """Size, hash and sketch of every document's shingle set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
-            for batch in batches:
-                for doc_ids, texts in _chunks(batch):
-                    values, owner = shingle_sets(texts, shingle)
-                    n = np.bincount(owner, minlength=len(texts))
-                    made, of = signatures(values, owner, n, bands)
-                    bounds = np.searchsorted(of, np.arange(len(texts) + 1))
-                    low, high = (_sums(owner, scramble(values + np.uint64(s)), len(texts)) for s in (1, 2))
-                    sketch = _sketches(values, owner, len(texts))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            doc_ids,
-                            pa.array(n, pa.int64()),
-                            pa.array(low.view(np.int64)),
-                            pa.array(high.view(np.int64)),
-                            pa.ListArray.from_arrays(
-                                pa.array(np.arange(len(texts) + 1) * SKETCH_LONGS, pa.int32()), pa.array(sketch.ravel())
-                            ),
-                            pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(made.view(np.int64))),
-                        ],
-                        names=["doc_id", "n", "low", "high", "sketch", "signatures"],
-                    )
+            for keys, values, owner, n in _keyed_sets(batches, shingle):
+                sketch = _sketches(values, owner, len(n)).ravel()
+                yield pa.RecordBatch.from_pydict({**keys, "sketch": _lists(sketch, np.arange(len(n) + 1) * SKETCH_LONGS)})
 
     return docs.mapInArrow(describe, SET_SCHEMA)
 
 
+def document_signatures(docs: DataFrame, shingle: int, bands: Bands, turn: int) -> DataFrame:
+    """Size, hash and this turn's signatures of every document's shingle set.
+
+    Equal signatures have the same turn, and each has one.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with np.errstate(over="ignore"):
+            for keys, values, owner, n in _keyed_sets(batches, shingle):
+                made, of = signatures(values, owner, n, bands)
+                now = made % np.uint64(TURNS) == turn
+                bounds = np.searchsorted(of[now], np.arange(len(n) + 1))
+                yield pa.RecordBatch.from_pydict({**keys, "signatures": _lists(made[now], bounds)})
+
+    return docs.mapInArrow(sign, f"{KEY_SCHEMA}, signatures array<bigint>")
+
+
 def _stored_sets(docs: DataFrame, pairs: DataFrame, shingle: int) -> DataFrame:
     """``doc_id, elements`` for the documents of ``pairs``.
 
@@ -294,6 +315,24 @@ def _enough(common: Column, sizes: Column, bands: Bands) -> Column:
     return (k < 200) | (common * 20 >= k)
 
 
+def _shared_signatures(docs: DataFrame, chosen: DataFrame, shingle: int, bands: Bands, turn: int) -> DataFrame:
+    """``signature, doc_id, first`` for this turn's signatures that several of the chosen documents have."""
+    keys = ["n", "low", "high", "doc_id"]
+    kept = document_signatures(docs, shingle, bands, turn).join(
+        chosen.withColumnRenamed("first_id", "doc_id").select(*keys), keys, "left_semi"
+    )
+    by_signature = Window.partitionBy("signature")
+    shared = (
+        kept.select(F.explode("signatures").alias("signature"), "doc_id")
+        .withColumn("first", F.min("doc_id").over(by_signature))
+        .withColumn("last", F.max("doc_id").over(by_signature))
+        .where("first < last")
+        .select("signature", "doc_id", "first")
+        .dropDuplicates(["signature", "doc_id"])
+    )
+    return materialize(shared, "shared-signatures")
+
+
 def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: tuple[int, int] = SIMILAR) -> DataFrame:
     """Group the rows of ``doc_id, text`` that are linked, directly or through others.
 
@@ -305,7 +344,7 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: tuple[int, int
     bands = Bands(*similar)
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     before = intermediates()
-    described = materialize(document_sets(docs, shingle, bands), "shingle-signatures")
+    described = materialize(document_sets(docs, shingle), "described-sets")
     stored = intermediates() - before
     # One document for each distinct set; the others of its class follow it.
     chosen = described.where("n > 0 and doc_id is not null").groupBy("n", "low", "high").agg(
@@ -313,20 +352,10 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, similar: tuple[int, int
     )
     chosen = materialize(chosen, "distinct-sets")
     sets = materialize(described.select("doc_id", "n", "low", "high"), "set-keys")
-    keys = ["n", "low", "high", "doc_id"]
-    kept = described.join(chosen.withColumnRenamed("first_id", "doc_id").select(*keys), keys, "left_semi")
+    release(docs.sparkSession, stored)
     one = chosen.select(F.col("first_id").alias("doc_id"), "n", *[F.col("sketch")[i].alias(s) for i, s in enumerate(_SKETCH)])
     by_signature = Window.partitionBy("signature")
-    shared = (
-        kept.select(F.explode("signatures").alias("signature"), "doc_id")
-        .withColumn("first", F.min("doc_id").over(by_signature))
-        .withColumn("last", F.max("doc_id").over(by_signature))
-        .where("first < last")
-        .select("signature", "doc_id", "first")
-        .dropDuplicates(["signature", "doc_id"])
-    )
-    shared = materialize(shared, "shared-signatures")
-    release(docs.sparkSession, stored)
+    shared = reduce(DataFrame.unionByName, [_shared_signatures(docs, chosen, shingle, bands, turn) for turn in range(TURNS)])
     stars = shared.where("doc_id != first").groupBy("doc_id", "first").agg(F.count("*").alias("common"))
     possible = (
         stars.join(one.alias("x"), F.col("x.doc_id") == stars["doc_id"])

@@ -1,6 +1,7 @@
 """The similarity join, vector search and url filter against brute force. All rows are made up for the tests."""
 
 import random
+import time
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenurelens.llm import near_copies, url_filter, vector_search
+from tenurelens.session import materialize
 
 
 def shingles(text, size):
@@ -68,6 +70,18 @@ def test_sets_at_the_threshold_share_a_signature(share):
             assert extra == 0 or len(np.intersect1d(found[of == 0], found[of == 1]))
 
 
+def test_stored_steps_leave_no_shuffle_files(spark):
+    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ").split()
+    shuffles = lambda: {f for f in files() if "shuffle_" in f}
+    before = shuffles()
+    rows = materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    wait = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < wait:
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert rows.count() == 7
+
+
 def test_near_copies_without_links_or_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "x y z"), (2, "e f g h")], "doc_id bigint, text string")
     assert sorted(tuple(r) for r in near_copies.near_copies(docs).collect() if r["doc_id"]) == [(1, 2, 1), (1, 2, 1), (2, 2, 2)]
