@@ -9,7 +9,7 @@ place. From an agreeing token on, two BPE encodings can't differ, so the
 joined ids are those of the whole text.
 
 Shorter texts, where the tokenizer never joins text across blanks, are encoded
-word by word, each distinct word about once per task.
+word by word, each distinct word about once per worker process.
 
 Null texts are encoded like empty ones: no ids, and an empty decoded text.
 """
@@ -20,7 +20,8 @@ import os
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from tenurelens.session import table_path
 
@@ -40,6 +42,7 @@ _FIRST_REACH = 64
 _MEMO_BYTES = 96 << 20
 _WORD_BYTES = 180
 _CHUNK_CHARS = 2_000_000
+_LETTERS = "the quick brown fox jumps over a lazy dog abcdefghijklmnopqrstuvwxyz"
 _PROBES = ("one two", "it's 42\nof  them", " xé !? y ")
 
 
@@ -95,6 +98,12 @@ class TextEncoder:
             if all(self._ids(w + p).tolist() == self._ids(w).tolist() + self._ids(p).tolist() for w in ("aB", "x9"))
         }
         self.ignores_case = self._ids("Word WORD").tolist() == self._ids("word word").tolist()
+        # Lower-case ASCII words need no normalizing, which takes as long as the encoding itself.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = CharDelimiterSplit(" ")
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if self.plain.encode(_LETTERS).ids != self._ids(_LETTERS).tolist() or any(t.content.isalpha() for t in added):
+            self.plain = self.tokenizer
         tokens = self.tokenizer.get_vocab()
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.ends_word = np.zeros(max(tokens.values(), default=0) + 1, dtype=bool)
@@ -105,9 +114,10 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts in one array, and the number of ids of each text."""
-        if self.held + _WORD_BYTES * len(self.words) > _MEMO_BYTES:
-            self.words.clear()
-            self.held = 0
+        while self.held + _WORD_BYTES * len(self.words) > _MEMO_BYTES:
+            # The words met first are mostly the frequent ones.
+            self.words = dict(islice(self.words.items(), len(self.words) // 2))
+            self.held = sum(len(word) + len(ids) for word, ids in self.words.items())
         parts: list[bytes] = []
         waiting: dict[int, list[str]] = {}
         new: set[str] = set()
@@ -144,14 +154,16 @@ class TextEncoder:
         words = new.difference(pointed).union({w[:-1] for w in pointed} - self.words.keys())
         capital = [w for w in words if self.ignores_case and w.isascii() and w.isalpha() and not w.islower()]
         words = list(words.difference(capital).union({w.lower() for w in capital} - self.words.keys()))
-        letters = [w for w in words if w.isalpha()]
-        found = self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0]
-        ids = np.array(found.ids, dtype=np.int32)
-        ends = np.flatnonzero(self.ends_word[ids]) + 1
-        if len(ends) == len(letters):
-            data, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
-            self.words.update((w, data[a:b]) for w, a, b in zip(letters, bounds, bounds[1:]))
-            words = [w for w in words if not w.isalpha()]
+        simple = [w for w in words if w.isascii() and w.isalpha() and w.islower()]
+        other = [w for w in words if w.isalpha() and not (w.isascii() and w.islower())]
+        for letters, tokenizer in ((simple, self.plain), (other, self.tokenizer)):
+            found = tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0]
+            ids = np.array(found.ids, dtype=np.int32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(letters):
+                data, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
+                self.words.update((w, data[a:b]) for w, a, b in zip(letters, bounds, bounds[1:]))
+        words = [w for w in words if w not in self.words]
         for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             self.words[word] = array("i", found.ids).tobytes()
         self.words.update((w, self.words[w.lower()]) for w in capital)
@@ -221,6 +233,12 @@ class TextEncoder:
         return None
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str, piece_chars: int = PIECE_CHARS) -> TextEncoder:
+    """The encoder of this process: tasks that follow each other in a worker share the words it has learned."""
+    return TextEncoder(definition, piece_chars)
+
+
 def text_chunks(batch: pa.RecordBatch, chars: int = _CHUNK_CHARS) -> Iterator[tuple[pa.Array, list[str]]]:
     """Keys and texts of a ``key, text`` batch, in runs of about ``chars`` bytes of text.
 
@@ -246,7 +264,7 @@ def encode_documents(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition, piece_chars)
+        encoder = shared_encoder(definition, piece_chars)
         for batch in batches:
             for keys, texts in text_chunks(batch):
                 ids, lengths = encoder.encode(texts)

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenurelens.llm.bpe import TextEncoder, text_chunks, tokenizer_definition
+from tenurelens.llm.bpe import shared_encoder, text_chunks, tokenizer_definition
 from tenurelens.session import new_output_dir, table_path
 
 END_ID = 2
@@ -158,7 +158,7 @@ def write_token_store(docs: DataFrame, definition: str, folder: str, end_id: int
     )
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition, PIECE_CHARS)
+        encoder = shared_encoder(definition, PIECE_CHARS)
         part, shard, before = TaskContext.get().partitionId(), 0, 0
         keys: list[int | None] = []
         parts: list[np.ndarray] = []

@@ -110,6 +110,17 @@ def test_long_texts_encode_like_whole_ones(definition):
         encoder.piece_chars = draw.choice([2, 8, 64])
 
 
+def test_words_stay_known_between_tasks_and_when_memory_is_full(definition, monkeypatch):
+    encoder = bpe.shared_encoder(definition)
+    assert bpe.shared_encoder(str(definition)) is encoder
+    monkeypatch.setattr(bpe, "_MEMO_BYTES", 20_000)
+    encoder = bpe.TextEncoder(definition)
+    for i in range(40):
+        text = "the Stone " + " ".join(f"w{chr(97 + i % 26)}rd é{i}x, {i * k}" for k in range(20))
+        assert encoder.encode([text])[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert "the" in encoder.words and len(encoder.words) < 200
+
+
 def test_encoding_keeps_every_row(spark, definition):
     tokenizer = bpe.load_tokenizer(definition)
     found = bpe.encode_documents(docs(spark, ODD), definition, piece_chars=1000).collect()
